@@ -10,7 +10,7 @@ back through an older version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.sizing import broadcast_if_small
@@ -55,6 +55,7 @@ def apply_changes(
     batch: DataFrame,
     key: list[str] | None = None,
     broadcast_keys_below: int = 2_000_000,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Upsert a batch of change rows into compacted state.
 
@@ -64,10 +65,16 @@ def apply_changes(
     they pass through an anti join against the batch's distinct keys,
     which is broadcast when the key count is within ``broadcast_keys_below``
     (so the large state isn't shuffled), and shuffled otherwise. Only
-    touched keys go through the version collapse.
+    touched keys go through the version collapse. A caller that already
+    knows the batch's row count passes it as ``batch_rows``, which bounds
+    the key count without running a count.
     """
     key = key or TABLE_KEY
-    touched = broadcast_if_small(batch.select(*key).distinct(), broadcast_keys_below)
+    keys = batch.select(*key).distinct()
+    if batch_rows is not None and batch_rows <= broadcast_keys_below:
+        touched = F.broadcast(keys)
+    else:
+        touched = broadcast_if_small(keys, broadcast_keys_below)
     untouched = state.join(touched, key, "left_anti")
     contenders = state.join(touched, key, "left_semi").unionByName(batch)
     return untouched.unionByName(latest_version(contenders, key))
@@ -86,3 +93,61 @@ def net_changes(before: DataFrame, after: DataFrame, key: list[str] | None = Non
         .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("changed"))
     )
     return joined.select(*key, change.alias("change")).filter(F.col("change").isNotNull())
+
+
+def snapshot_rows(snapshot: DataFrame, table_name: str, ts_ms: int, database: str, image: Column) -> DataFrame:
+    """A source table snapshot as change rows: one ``r`` row per source row
+    at version time ``ts_ms``, the row as its JSON payload.
+
+    Snapshot rows sort below every record position at the same version time,
+    so a change committed at exactly that time wins over the snapshot.
+    """
+    return snapshot.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("id").cast("long").alias("id"),
+        image.alias("data"),
+        F.lit("r").alias("op"),
+        F.lit(0).alias("is_deleted"),
+        F.lit(ts_ms).cast("long").alias("source_ts_ms"),
+        F.lit(database).alias("source_db"),
+        F.lit(table_name).alias("source_table"),
+        F.lit("").alias("_raw_message"),
+        F.timestamp_millis(F.lit(ts_ms)).alias("_ingestion_time"),
+        F.lit("").alias("_topic"),
+        F.lit(-1).alias("_partition"),
+        F.lit(-1).cast("long").alias("_offset"),
+    )
+
+
+def merge_snapshot(
+    state: DataFrame,
+    snapshot: DataFrame,
+    table_name: str,
+    ts_ms: int,
+    prune: bool = False,
+    database: str = "inventory",
+    key: list[str] | None = None,
+) -> DataFrame:
+    """Merge a fresh snapshot of a source table into stored state.
+
+    Snapshot rows supersede stored rows of older versions. A re-snapshot
+    carries no deletes, so a key deleted while capture was down stays live;
+    with ``prune`` such keys (live in state, absent from the snapshot, and
+    older than it) get a delete row at the snapshot time.
+    """
+    from tributary.operators.capture import row_image
+
+    key = key or TABLE_KEY
+    rows = snapshot_rows(snapshot, table_name, ts_ms, database, row_image(snapshot))
+    merged = apply_changes(state, rows, key)
+    if not prune:
+        return merged
+    vanished = (
+        state.filter((F.col("is_deleted") == 0) & (F.col("source_ts_ms") < F.lit(ts_ms)))
+        .join(rows.select(*key), key, "left_anti")
+        .withColumn("op", F.lit("d"))
+        .withColumn("is_deleted", F.lit(1))
+        .withColumn("source_ts_ms", F.lit(ts_ms).cast("long"))
+        .withColumn("_ingestion_time", F.timestamp_millis(F.lit(ts_ms)))
+    )
+    return apply_changes(merged, vanished, key)

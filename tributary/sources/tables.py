@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, RAW_SCHEMA, TASK_SCHEMA
 
@@ -27,6 +28,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+def read_source_version(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """One version of a source table with the declared types, limited to the
+    columns that version has.
+
+    A column added later (such as ``sku``) is absent from older versions;
+    keeping it absent, rather than NULL, keeps row images true to the
+    version. Only the file footer is read to find the columns.
+    """
+    present = set(spark.read.parquet(path).columns)
+    fields = [f for f in declared.fields if f.name in present]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CUSTOMER_SCHEMA).parquet(path)
 
