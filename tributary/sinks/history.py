@@ -1,9 +1,10 @@
 """History tables: append-only change tables, one per replicated table.
 
 Each table is a Parquet table in the session catalog, partitioned by the
-batch that wrote it. An append writes its batch's partition with dynamic
-partition overwrite, so retrying a failed batch replaces that batch's
-rows instead of adding them twice, and an empty batch writes nothing.
+batch that wrote it. An append overwrites its batch's partition folder,
+so retrying a failed batch replaces that batch's rows instead of adding
+them twice. The partition is registered in the catalog after its files
+are committed, which publishes it to readers.
 
 Across batches, a record delivered again (same topic, partition and
 offset) must not be stored twice. Before writing, the batch is anti-joined
@@ -108,9 +109,22 @@ def append_batch(
     if position:
         stored = spark.table(name).filter(F.col(BATCH_COLUMN) != F.lit(batch_id)).drop(BATCH_COLUMN)
         batch = _new_records(spark, batch, stored)
-    out = batch.select(*columns, F.lit(batch_id).alias(BATCH_COLUMN))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.write.insertInto(name, overwrite=True)
+    # The batch's own partition folder is written directly; the stored rows
+    # it was checked against exclude that partition, so the write never
+    # overwrites anything it reads.
+    # Registering the partition after the write publishes it to readers.
+    batch.select(*columns).write.mode("overwrite").parquet(f"{table_location(spark, database, table)}/{BATCH_COLUMN}={batch_id}")
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{BATCH_COLUMN}` = '{batch_id}')")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
+    for row in rows:
+        if row["col_name"] == "Location":
+            return row["data_type"].rstrip("/")
+    raise ValueError(f"table {database}.{table} has no location")
 
 
 def append_changes(spark: SparkSession, changes: DataFrame, database: str, tables: list[str], batch_id: str) -> None:

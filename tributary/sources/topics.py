@@ -2,10 +2,11 @@
 
 In production the change topics live in Kafka and are read with Spark's
 Kafka source (``startingOffsets``, ``maxOffsetsPerTrigger``). Offline, a
-topic log is a folder of Parquet files holding raw records (topic,
-partition, offset, timestamp, key, value) and is read with the file
-stream source (``maxFilesPerTrigger``). Both give the same raw-record
-shape, so everything downstream is the same plan.
+topic log is a folder with one sub-folder per topic (``topic=<name>``) of
+Parquet files holding raw records (partition, offset, timestamp, key,
+value) and is read with the file stream source (``maxFilesPerTrigger``).
+Both give the same raw-record shape, so everything downstream is the same
+plan.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators import ordered
 from tributary.schemas import RAW_SCHEMA
@@ -55,19 +57,58 @@ def publish(
     """
     positioned = assign_positions(messages, order, bucket, partitions)
     stamped = positioned.withColumn("timestamp", timestamp if timestamp is not None else F.current_timestamp())
+    write_log(stamped.select(*RAW_COLUMNS), log_dir, ["partition", "offset"], records_per_file)
+
+
+def write_log(records: DataFrame, log_dir: str, order: list[str], records_per_file: int = 1000) -> None:
+    """Append raw records to a file topic log, one folder per topic, in
+    ``order`` within each topic and at most ``records_per_file`` per file."""
     (
-        stamped.select(*RAW_COLUMNS)
-        .repartitionByRange("topic", "partition", "offset")
-        .sortWithinPartitions("topic", "partition", "offset")
+        records.repartitionByRange("topic", *order)
+        .sortWithinPartitions("topic", *order)
         .write.mode("append")
         .option("maxRecordsPerFile", records_per_file)
+        .partitionBy("topic")
         .parquet(log_dir)
     )
 
 
+def mirror_records(records: DataFrame, log_dir: str, records_per_file: int = 1000) -> None:
+    """Copy raw records, as delivered, into a file topic log.
+
+    Records keep their order of delivery within each topic (their row
+    position in the source files); redelivered copies stay, as a consumer
+    would see them again.
+    """
+    ordered_records = records.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_file"),
+                                     F.col("_metadata.row_index").alias("_row"))
+    (
+        ordered_records.repartitionByRange("topic", "_file", "_row")
+        .sortWithinPartitions("topic", "_file", "_row")
+        .drop("_file", "_row")
+        .write.mode("append")
+        .option("maxRecordsPerFile", records_per_file)
+        .partitionBy("topic")
+        .parquet(log_dir)
+    )
+
+
+def topic_dir(log_dir: str, topic: str) -> str:
+    return f"{log_dir.rstrip('/')}/topic={topic}"
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """A file topic log as a batch DataFrame of raw records."""
-    return spark.read.schema(RAW_SCHEMA).parquet(log_dir)
+    return spark.read.parquet(log_dir).select(*RAW_COLUMNS)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if missing, so a topic with no records yet can be streamed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
 
 
 def topic_stream(
@@ -108,10 +149,13 @@ def topic_stream(
         )
     if log_dir is None:
         raise ValueError("either kafka_servers or log_dir is required")
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    stored = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "topic"])
+    reader = spark.readStream.schema(stored)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(log_dir).filter(F.col("topic") == topic)
+    folder = topic_dir(log_dir, topic)
+    ensure_folder(spark, folder)
+    records = reader.parquet(folder).select(F.lit(topic).alias("topic"), *[f.name for f in stored.fields])
     if not earliest:
         start = start_time if start_time is not None else F.lit(dt.datetime.now(dt.timezone.utc))
         records = records.filter(F.col("timestamp") > start)
