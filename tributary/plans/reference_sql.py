@@ -241,14 +241,14 @@ FROM fields GROUP BY source_table, field
 
 # Typed members of a payload: text only from JSON strings, timestamps from
 # ISO-8601 strings, decimals from JSON numbers.
-_TEXT = "CASE WHEN json_type(data, '$.{f}') = 'VARCHAR' THEN json_extract_string(data, '$.{f}') END AS {f}"
+_TEXT = "CASE WHEN json_type(nullif(data, ''), '$.{f}') = 'VARCHAR' THEN json_extract_string(nullif(data, ''), '$.{f}') END AS {f}"
 _TIME = (
-    "CASE WHEN json_type(data, '$.{f}') = 'VARCHAR' "
-    "THEN TRY_CAST(json_extract_string(data, '$.{f}') AS TIMESTAMPTZ) END AS {f}"
+    "CASE WHEN json_type(nullif(data, ''), '$.{f}') = 'VARCHAR' "
+    "THEN TRY_CAST(json_extract_string(nullif(data, ''), '$.{f}') AS TIMESTAMPTZ) END AS {f}"
 )
 _DEC = (
-    "CASE WHEN json_type(data, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-    "THEN TRY_CAST(json_extract_string(data, '$.{f}') AS DECIMAL(8,2)) END AS {f}"
+    "CASE WHEN json_type(nullif(data, ''), '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN TRY_CAST(json_extract_string(nullif(data, ''), '$.{f}') AS DECIMAL(8,2)) END AS {f}"
 )
 
 LIVE_CUSTOMERS_TYPED = CHANGE_ROWS + "SELECT id, source_db, " + ", ".join(
@@ -262,20 +262,20 @@ LIVE_PRODUCTS_TYPED = CHANGE_ROWS + "SELECT id, " + ", ".join(
 ) + " FROM live WHERE table_name = 'products'"
 
 LIVE_CUSTOMER_EMAILS = CHANGE_ROWS + """
-SELECT id, coalesce(CASE WHEN json_type(data, '$.email') = 'VARCHAR' THEN json_extract_string(data, '$.email') END, '') AS email
+SELECT id, coalesce(CASE WHEN json_type(nullif(data, ''), '$.email') = 'VARCHAR' THEN json_extract_string(nullif(data, ''), '$.email') END, '') AS email
 FROM live WHERE table_name = 'customers'
 """
 
 NEWEST_LIVE_CUSTOMER = CHANGE_ROWS + """
 SELECT id,
-    CASE WHEN json_type(data, '$.first_name') = 'VARCHAR' AND json_type(data, '$.last_name') = 'VARCHAR'
-         THEN json_extract_string(data, '$.first_name') || ' ' || json_extract_string(data, '$.last_name') END AS full_name
+    CASE WHEN json_type(nullif(data, ''), '$.first_name') = 'VARCHAR' AND json_type(nullif(data, ''), '$.last_name') = 'VARCHAR'
+         THEN json_extract_string(nullif(data, ''), '$.first_name') || ' ' || json_extract_string(nullif(data, ''), '$.last_name') END AS full_name
 FROM live WHERE table_name = 'customers' ORDER BY id DESC LIMIT 1
 """
 
 RECENT_CUSTOMER_CHANGES = CHANGE_ROWS + """
 SELECT id,
-    coalesce(CASE WHEN json_type(data, '$.first_name') = 'VARCHAR' THEN json_extract_string(data, '$.first_name') END, '') AS first_name,
+    coalesce(CASE WHEN json_type(nullif(data, ''), '$.first_name') = 'VARCHAR' THEN json_extract_string(nullif(data, ''), '$.first_name') END, '') AS first_name,
     op, _ingestion_time
 FROM change_rows WHERE table_name = 'customers'
 ORDER BY _ingestion_time DESC, _offset DESC, _partition DESC, _topic DESC LIMIT 5
