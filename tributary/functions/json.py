@@ -104,3 +104,34 @@ def string_field(json_text: Column | str, field: str) -> Column:
     """A top-level string member of JSON text, '' when absent, null or not a string."""
     v = parse(json_text)
     return F.coalesce(string_member(F.variant_get(v, f"$.{field}", "variant")), F.lit(""))
+
+
+def members(v: Column) -> Column:
+    """The top-level members of a JSON object as ``map<string, variant>``;
+    NULL unless ``v`` is an object. Nested values stay Variants."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def is_number(v: Column) -> Column:
+    """True when a Variant holds a JSON number of any kind."""
+    t = json_type(v)
+    return t.isin(*INTEGER_TYPES, *FRACTION_TYPES) | t.startswith("DECIMAL")
+
+
+def same_value(a: Column, b: Column) -> Column:
+    """JSON equality of two members, never NULL.
+
+    Absent and JSON null are equal. Numbers compare by value, so ``2.50``,
+    ``2.5`` and ``25e-1`` are equal: exactly as decimals when both fit
+    ``decimal(38,18)``, else as doubles. Other values compare by their
+    canonical text, which sorts object keys.
+    """
+    a_missing, b_missing = is_missing(a), is_missing(b)
+    exact = F.try_variant_get(a, "$", "decimal(38,18)") == F.try_variant_get(b, "$", "decimal(38,18)")
+    approx = F.try_variant_get(a, "$", "double") == F.try_variant_get(b, "$", "double")
+    numbers = is_number(a) & is_number(b)
+    return (
+        F.when(a_missing | b_missing, a_missing & b_missing)
+        .when(numbers, F.coalesce(exact, approx, F.lit(False)))
+        .otherwise(F.coalesce(F.to_json(a) == F.to_json(b), F.lit(False)))
+    )

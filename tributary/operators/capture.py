@@ -22,8 +22,10 @@ from tributary.functions import json as J
 
 EVENT_COLUMNS = ["topic", "key", "id", "op", "before_json", "after_json", "ts_ms"]
 
-# ISO-8601 UTC text of a timestamp, as the connector writes it.
+# ISO-8601 UTC text of a timestamp in whole seconds.
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# The same with microseconds; iso_utc trims trailing zeros of the fraction.
+ISO_UTC_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def route_topic(topic: Column) -> Column:
@@ -47,21 +49,37 @@ def include_tables(events: DataFrame, databases: list[str], tables: list[str], d
     return events.filter(F.col(db_col).rlike(whole(databases)) & qualified.rlike(whole(tables)))
 
 
-def wire_value(col: Column, data_type: T.DataType) -> Column:
+def iso_utc(col: Column, fraction: bool = True) -> Column:
+    """ISO-8601 UTC text of a timestamp (the session zone is UTC).
+
+    With ``fraction`` the sub-second digits are kept when there are any,
+    as few as needed (``…:11.536Z``), and a whole second prints as
+    ``…:11Z``; the text then reads back to the same instant. Without it
+    the time is truncated to whole seconds.
+    """
+    if not fraction:
+        return F.date_format(col, ISO_UTC_FORMAT)
+    return F.regexp_replace(F.date_format(col, ISO_UTC_MICROS_FORMAT), r"\.?0+Z$", "Z")
+
+
+def wire_value(col: Column, data_type: T.DataType, fraction: bool = True) -> Column:
     """A source column in its wire form: decimals as doubles, timestamps
-    as ISO-8601 UTC strings, unsigned 64-bit integers as signed longs."""
+    as ISO-8601 UTC strings (see :func:`iso_utc`), unsigned 64-bit integers
+    as signed longs."""
     if isinstance(data_type, T.DecimalType):
         if data_type.scale == 0 and data_type.precision == 20:
             return col.cast("long")
         return col.cast("double")
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(col, ISO_UTC_FORMAT)
+        return iso_utc(col, fraction)
     return col
 
 
-def wire_types(table: DataFrame) -> DataFrame:
+def wire_types(table: DataFrame, fraction: bool = True) -> DataFrame:
     """The table with every column converted to its wire form."""
-    return table.select(*[wire_value(F.col(f.name), f.dataType).alias(f.name) for f in table.schema.fields])
+    return table.select(
+        *[wire_value(F.col(f.name), f.dataType, fraction).alias(f.name) for f in table.schema.fields]
+    )
 
 
 def row_image(table: DataFrame) -> Column:

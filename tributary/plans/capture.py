@@ -150,8 +150,9 @@ def topic_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wire_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products at B in wire form: weight as double, times as ISO-8601 UTC text."""
-    wired = C.wire_types(_source_b(spark, tables_dir, "products"))
+    """Products at B in wire form: weight as double, times as ISO-8601 UTC
+    text in whole seconds, the form the change topics carry."""
+    wired = C.wire_types(_source_b(spark, tables_dir, "products"), fraction=False)
     return wired.select(
         "id",
         F.col("weight").alias("weight_wire"),

@@ -282,6 +282,91 @@ ORDER BY _ingestion_time DESC, _offset DESC, _partition DESC, _topic DESC LIMIT
 """
 
 
+# Members changed by updates: both images objects, absent equal to null,
+# numbers compared as numbers, everything else by JSON text.
+_MEMBER = "json_extract({img}, '$.\"' || field || '\"')"
+FIELD_CHANGES = DECODED_RECORDS + """,
+updates AS (
+    SELECT topic, "partition", "offset", json_extract(value, '$.before') AS b, json_extract(value, '$.after') AS a
+    FROM decoded
+    WHERE op = 'u' AND json_type(value, '$.before') = 'OBJECT' AND json_type(value, '$.after') = 'OBJECT'
+),
+fields AS (
+    SELECT topic, "partition", "offset", b, a,
+        unnest(list_distinct(list_concat(json_keys(b), json_keys(a)))) AS field
+    FROM updates
+),
+pairs AS (
+    SELECT topic, "partition", "offset", field,
+        CASE WHEN json_type(""" + _MEMBER.format(img="b") + """) <> 'NULL' THEN """ + _MEMBER.format(img="b") + """ END AS old_j,
+        CASE WHEN json_type(""" + _MEMBER.format(img="a") + """) <> 'NULL' THEN """ + _MEMBER.format(img="a") + """ END AS new_j,
+        """ + _MEMBER.format(img="b") + """ AS old_value,
+        """ + _MEMBER.format(img="a") + """ AS new_value
+    FROM fields
+)
+SELECT topic, "partition", "offset", field, CAST(old_value AS VARCHAR) AS old_value, CAST(new_value AS VARCHAR) AS new_value
+FROM pairs
+WHERE CASE
+    WHEN old_j IS NULL OR new_j IS NULL THEN NOT (old_j IS NULL AND new_j IS NULL)
+    WHEN json_type(old_j) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(new_j) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN CAST(json_extract_string(old_j, '$') AS DOUBLE) <> CAST(json_extract_string(new_j, '$') AS DOUBLE)
+    ELSE CAST(old_j AS VARCHAR) <> CAST(new_j AS VARCHAR)
+END
+"""
+
+# The replica at the cut (2026-03-08 00:00 UTC) read back as typed rows, and
+# its differences from the source tables of that time.
+REPLICA_AT_CUT = CHANGE_ROWS + """,
+at_cut AS (
+    SELECT * FROM change_rows
+    WHERE source_ts_ms <= 1772928000000
+      AND ((table_name = 'customers' AND source_db = 'inventory') OR table_name = 'products')
+),
+cut_latest AS (
+    SELECT * FROM at_cut
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, id ORDER BY source_ts_ms DESC, _offset DESC, _partition DESC, _topic DESC) = 1
+),
+cut_live AS (SELECT * FROM cut_latest WHERE is_deleted = 0),
+replica_customers AS (
+    SELECT id, """ + ", ".join(
+    [_TEXT.format(f="first_name"), _TEXT.format(f="last_name"), _TEXT.format(f="email"),
+     _TIME.format(f="created_at"), _TIME.format(f="updated_at")]
+) + """ FROM cut_live WHERE table_name = 'customers'
+),
+replica_products AS (
+    SELECT id, """ + ", ".join(
+    [_TEXT.format(f="name"), _TEXT.format(f="description"), _DEC.format(f="weight"),
+     _TIME.format(f="created_at"), _TIME.format(f="updated_at"), _TEXT.format(f="sku")]
+) + """ FROM cut_live WHERE table_name = 'products'
+),
+customer_status AS (
+    SELECT coalesce(s.id, r.id) AS id,
+        CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
+             WHEN s.first_name IS DISTINCT FROM r.first_name OR s.last_name IS DISTINCT FROM r.last_name
+               OR s.email IS DISTINCT FROM r.email OR s.created_at IS DISTINCT FROM r.created_at
+               OR s.updated_at IS DISTINCT FROM r.updated_at THEN 'different' END AS status
+    FROM customer_snapshot_b s FULL OUTER JOIN replica_customers r ON s.id = r.id
+),
+product_status AS (
+    SELECT coalesce(s.id, r.id) AS id,
+        CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
+             WHEN s.name IS DISTINCT FROM r.name OR s.description IS DISTINCT FROM r.description
+               OR s.weight IS DISTINCT FROM r.weight OR s.created_at IS DISTINCT FROM r.created_at
+               OR s.updated_at IS DISTINCT FROM r.updated_at OR s.sku IS DISTINCT FROM r.sku THEN 'different' END AS status
+    FROM product_snapshot_b s FULL OUTER JOIN replica_products r ON s.id = r.id
+)
+"""
+
+CUSTOMER_SYNC_DIFF = REPLICA_AT_CUT + "SELECT id, status FROM customer_status WHERE status IS NOT NULL"
+
+SYNC_CHECK = REPLICA_AT_CUT + """
+SELECT 'customers' AS table_name, id, status FROM customer_status WHERE status IS NOT NULL
+UNION ALL
+SELECT 'products' AS table_name, id, status FROM product_status WHERE status IS NOT NULL
+"""
+
+
 # Jobs whose outputs carry JSON text in the listed columns.
 JSON_COLUMNS = {
     "row_image": ["image"],
@@ -292,6 +377,7 @@ JSON_COLUMNS = {
     "replica_current_state": ["data"],
     "point_in_time_state": ["data"],
     "key_history": ["data"],
+    "field_level_changes": ["old_value", "new_value"],
 }
 
 # Job name -> SQL stating its result.
@@ -329,4 +415,7 @@ BY_JOB = {
     "json_extract_string": LIVE_CUSTOMER_EMAILS,
     "latest_row": NEWEST_LIVE_CUSTOMER,
     "recent_changes": RECENT_CUSTOMER_CHANGES,
+    "field_level_changes": FIELD_CHANGES,
+    "replica_diff": CUSTOMER_SYNC_DIFF,
+    "replica_sync_check": SYNC_CHECK,
 }
