@@ -16,7 +16,9 @@ statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +27,10 @@ from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_SCHEMA
 BATCH_COLUMN = "_batch"
 POSITION = ["_topic", "_partition", "_offset"]
 
+# Batches known to hold at most this many rows are de-duplicated and checked
+# in one task, with no shuffle.
+SINGLE_TASK_ROWS = 100_000
+
 # Upper bound on topic partitions in one batch, checked before the batch's
 # offset bounds are brought to the driver to prune the stored tail.
 MAX_BATCH_PARTITIONS = 100_000
@@ -53,7 +59,11 @@ def ensure_table(spark: SparkSession, database: str, table: str, location: str,
     return read_history(spark, database, table)
 
 
-def ensure_quarantine(spark: SparkSession, database: str, location: str, table: str = "rejected_records") -> str:
+# Table of undecodable records, next to the history tables.
+QUARANTINE_TABLE = "rejected_records"
+
+
+def ensure_quarantine(spark: SparkSession, database: str, location: str, table: str = QUARANTINE_TABLE) -> str:
     """Create the table for undecodable records if missing."""
     schema = T.StructType(
         [f for f in RAW_SCHEMA.fields if f.name != "key"] + [T.StructField("reject_reason", T.StringType())]
@@ -68,26 +78,49 @@ def read_history(spark: SparkSession, database: str, table: str) -> DataFrame:
     return t.drop(BATCH_COLUMN)
 
 
-def _new_records(spark: SparkSession, batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose record position isn't stored yet."""
+def offset_bounds(batch: DataFrame) -> list[tuple[str, int, int]]:
+    """The lowest offset of a batch in each topic partition it touches,
+    brought to the driver after a check of their number."""
     bounds = batch.groupBy("_topic", "_partition").agg(F.min("_offset").alias("_low"))
     n = bounds.limit(MAX_BATCH_PARTITIONS + 1).count()
-    if n == 0:
-        return batch
     if n > MAX_BATCH_PARTITIONS:
-        tail = stored
-    else:
-        cond = F.lit(False)
-        for row in bounds.collect():
-            cond = cond | (
-                (F.col("_topic") == row["_topic"])
-                & (F.col("_partition") == row["_partition"])
-                & (F.col("_offset") >= row["_low"])
-            )
-        tail = stored.filter(cond)
+        raise ValueError(f"a batch touches more than {MAX_BATCH_PARTITIONS} topic partitions")
+    return [(r["_topic"], r["_partition"], r["_low"]) for r in bounds.collect()]
+
+
+def _new_records(batch: DataFrame, stored: DataFrame, bounds: list[tuple[str, int, int]]) -> DataFrame:
+    """Rows of ``batch`` whose record position isn't stored yet.
+
+    Only stored rows of the batch's topic partitions at or above its lowest
+    offset there can collide; that predicate prunes row groups by their
+    offset statistics, so the check reads a bounded tail of the table.
+    """
+    if not bounds:
+        return batch
+    cond = F.lit(False)
+    for topic, partition, low in bounds:
+        cond = cond | ((F.col("_topic") == topic) & (F.col("_partition") == partition) & (F.col("_offset") >= low))
+    tail = stored.filter(cond)
     return batch.join(tail.select(*POSITION).distinct(), POSITION, "left_anti")
 
 
+def _new_small_records(batch: DataFrame, stored: DataFrame, bounds: list[tuple[str, int, int]]) -> DataFrame:
+    """:func:`_new_records` for a batch of bounded size, without a shuffle.
+
+    The batch's positions are broadcast to pick the already-stored ones out
+    of the tail, and those (no more than the batch has) are broadcast back
+    for the anti join. Both broadcasts are bounded by the batch size.
+    """
+    if not bounds:
+        return batch
+    cond = F.lit(False)
+    for topic, partition, low in bounds:
+        cond = cond | ((F.col("_topic") == topic) & (F.col("_partition") == partition) & (F.col("_offset") >= low))
+    positions = batch.select(*POSITION)
+    stored_hits = stored.filter(cond).select(*POSITION).join(F.broadcast(positions), POSITION, "left_semi")
+    return batch.join(F.broadcast(stored_hits.distinct()), POSITION, "left_anti")
+
+
 def append_batch(
     spark: SparkSession,
     rows: DataFrame,
@@ -95,27 +128,66 @@ def append_batch(
     table: str,
     batch_id: str,
     position: list[str] | None = POSITION,
-) -> None:
-    """Append one batch of rows to a table, idempotently.
+    location: str | None = None,
+    bounds: list[tuple[str, int, int]] | None = None,
+    max_rows: int | None = None,
+) -> int:
+    """Append one batch of rows to a table, idempotently; returns the rows written.
 
     Copies of a record inside the batch count once, records already stored
     by an earlier batch are skipped, and rerunning the same ``batch_id``
-    replaces its own partition. ``position=None`` turns the cross-batch
-    check off (for tables without record positions).
+    replaces its own partition. An empty batch leaves the table as it was.
+    ``position=None`` turns the cross-batch check off (for tables without
+    record positions). Callers that know the table's folder or the batch's
+    offset bounds (see :func:`offset_bounds`) pass them to save a lookup
+    and two small jobs.
+
+    ``max_rows`` is a proven bound on the batch's rows, such as a stream's
+    cap per trigger. Within :data:`SINGLE_TASK_ROWS` the batch is handled
+    without a shuffle: it is de-duplicated in one task and checked against
+    the stored tail by broadcasting its own positions.
     """
     name = qualified(database, table)
     columns = [c for c in spark.table(name).columns if c != BATCH_COLUMN]
-    batch = rows.select(*columns).distinct()
+    small = max_rows is not None and max_rows <= SINGLE_TASK_ROWS
+    batch = (rows.coalesce(1) if small else rows).select(*columns).distinct()
     if position:
         stored = spark.table(name).filter(F.col(BATCH_COLUMN) != F.lit(batch_id)).drop(BATCH_COLUMN)
-        batch = _new_records(spark, batch, stored)
-    # The batch's own partition folder is written directly; the stored rows
-    # it was checked against exclude that partition, so the write never
-    # overwrites anything it reads.
-    # Registering the partition after the write publishes it to readers.
-    batch.select(*columns).write.mode("overwrite").parquet(f"{table_location(spark, database, table)}/{BATCH_COLUMN}={batch_id}")
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{BATCH_COLUMN}` = '{batch_id}')")
+        if bounds is not None and small:
+            batch = _new_small_records(batch, stored, bounds)
+        elif bounds is not None:
+            batch = _new_records(batch, stored, bounds)
+        elif not stored.isEmpty():
+            # Bounds cost a pass over the batch, so they are only computed
+            # when some other batch is stored and a collision is possible.
+            batch = _new_records(batch, stored, offset_bounds(batch))
+    folder = f"{location or table_location(spark, database, table)}/{BATCH_COLUMN}={batch_id}"
+    # The rows are counted while they are written, so the batch is computed once.
+    written = Observation(f"rows_{uuid.uuid4().hex}")
+    batch.select(*columns).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
+    n = written.get["rows"]
+    if n == 0:
+        # Nothing to publish: drop the folder this call just wrote (with a
+        # retried batch's rows, if any, which are all stored elsewhere) and
+        # any partition entry an earlier attempt registered.
+        _remove_folder(spark, folder)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{BATCH_COLUMN}` = '{batch_id}')")
+    else:
+        # The batch's own partition folder is written directly; the stored
+        # rows it was checked against exclude that partition, so the write
+        # never overwrites anything it reads. Registering the partition
+        # after the write publishes it to readers.
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{BATCH_COLUMN}` = '{batch_id}')")
     spark.sql(f"REFRESH TABLE {name}")
+    return n
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:

@@ -1,13 +1,16 @@
 """Streaming current state and per-minute change counts.
 
-**Current state.** Each micro-batch of decoded change rows is merged into
-the published state with the batch upsert, and the result is published as
-a new version named by the epoch id. A retried epoch finds its version
-complete and reuses it; after a restart, the query resumes from its
-checkpoint and the state from the newest complete version. There is no
-watermark: any late record is still compared by version, so nothing is
-dropped as too late, and the result equals the latest version over all
-records whatever the micro-batch boundaries.
+**Current state.** Each micro-batch of decoded change rows is collapsed to
+its own latest row per key and written as a delta named by the epoch id;
+every few epochs the newest base version and the deltas since are folded
+into a new base version. Readers take the latest row per key over the
+newest base plus the later deltas. The latest-version collapse gives the
+same answer however its input is split, so the result equals the latest
+version over all records whatever the micro-batch boundaries, and a
+micro-batch costs as much as its own rows, not the whole state. A retried
+epoch finds its delta complete and reuses it; after a restart the query
+resumes from its checkpoint. There is no watermark: a late record is still
+compared by version, so nothing is dropped as too late.
 
 **Change counts.** Records are de-duplicated by position, then counted per
 table, operation and one-minute window of version time. The aggregation
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators.decode import decode_changes, assign_tables, to_change_rows
-from tributary.operators.versioning import apply_changes
+from tributary.operators.versioning import latest_version
 from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
 from tributary.sinks import versions as V
 
@@ -35,39 +38,94 @@ def change_row_stream(raw: DataFrame, topic_tables: dict[str, list[str]], clock:
     return to_change_rows(decode_changes(assign_tables(kept, topic_tables)), clock)
 
 
-def _state_writer(state_base: str):
+# Epochs between compactions of the state deltas into a new base version.
+COMPACT_EVERY = 50
+
+
+def _delta_base(state_base: str) -> str:
+    return f"{state_base.rstrip('/')}/deltas"
+
+
+def _state_writer(state_base: str, compact_every: int):
+    deltas = _delta_base(state_base)
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        version = epoch_id + 1
-        if V.is_complete(spark, state_base, version):
-            return
-        earlier = [v for v in V.complete_versions(spark, state_base) if v < version]
-        if earlier:
-            state = spark.read.schema(CHANGE_SCHEMA).parquet(V.version_path(state_base, earlier[-1]))
-        else:
-            state = spark.createDataFrame([], CHANGE_SCHEMA)
-        rows = batch.select(*CHANGE_COLUMNS).persist()
-        try:
-            V.publish(apply_changes(state, rows), state_base, version)
-        finally:
-            rows.unpersist()
+        # The batch's own latest row per key; a retried epoch rewrites the
+        # same delta unless it is already complete.
+        V.publish(latest_version(batch.select(*CHANGE_COLUMNS)), deltas, epoch_id)
+        if (epoch_id + 1) % compact_every == 0:
+            compact_state(spark, state_base, upto_epoch=epoch_id)
 
     return write
 
 
+def _state_parts(spark: SparkSession, state_base: str, upto_epoch: int | None = None) -> tuple[int, list[DataFrame]]:
+    """The newest base version (covering epochs below its number) and the
+    deltas of later epochs up to ``upto_epoch``."""
+    base_version = V.latest_complete(spark, state_base) or 0
+    if upto_epoch is not None:
+        base_version = max([v for v in V.complete_versions(spark, state_base) if v <= upto_epoch + 1] or [0])
+    parts = []
+    if base_version:
+        parts.append(spark.read.schema(CHANGE_SCHEMA).parquet(V.version_path(state_base, base_version)))
+    for epoch in V.complete_versions(spark, _delta_base(state_base)):
+        if epoch >= base_version and (upto_epoch is None or epoch <= upto_epoch):
+            parts.append(spark.read.schema(CHANGE_SCHEMA).parquet(V.version_path(_delta_base(state_base), epoch)))
+    return base_version, parts
+
+
+def compact_state(spark: SparkSession, state_base: str, upto_epoch: int) -> None:
+    """Fold the newest base and the deltas up to ``upto_epoch`` into base
+    version ``upto_epoch + 1``, laid out in key order. Readers switch to it
+    once it is complete; a retried compaction finds it complete and stops."""
+    _, parts = _state_parts(spark, state_base, upto_epoch)
+    if not parts:
+        return
+    V.publish(
+        latest_version(_union(parts)),
+        state_base,
+        upto_epoch + 1,
+        sort_by=["table_name", "id"],
+        range_partition_by=["table_name", "id"],
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def start_state_stream(
-    changes: DataFrame, state_base: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 5
+    changes: DataFrame,
+    state_base: str,
+    checkpoint: str,
+    available_now: bool = False,
+    trigger_seconds: int = 5,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep published current state (tombstones kept) up to date from a
-    stream of change rows."""
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_state_writer(state_base))
+    """Keep current state (tombstones kept) up to date from a stream of change rows.
+
+    Each micro-batch writes only its own changed keys, so its cost grows
+    with the batch, not with the state; every ``compact_every`` epochs the
+    deltas are folded into a new base version.
+    """
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _state_writer(state_base, compact_every)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 
 def read_state(spark: SparkSession, state_base: str) -> DataFrame:
-    current = V.read_current(spark, state_base, CHANGE_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], CHANGE_SCHEMA)
+    """Current state: the latest version per key over the newest base and
+    the deltas written since."""
+    _, parts = _state_parts(spark, state_base)
+    if not parts:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    return latest_version(_union(parts))
 
 
 def rate_counts(raw: DataFrame, topic_tables: dict[str, list[str]]) -> DataFrame:
