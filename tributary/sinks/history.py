@@ -131,6 +131,7 @@ def append_batch(
     location: str | None = None,
     bounds: list[tuple[str, int, int]] | None = None,
     max_rows: int | None = None,
+    check_batches: list[str] | None = None,
 ) -> int:
     """Append one batch of rows to a table, idempotently; returns the rows written.
 
@@ -145,14 +146,19 @@ def append_batch(
     ``max_rows`` is a proven bound on the batch's rows, such as a stream's
     cap per trigger. Within :data:`SINGLE_TASK_ROWS` the batch is handled
     without a shuffle: it is de-duplicated in one task and checked against
-    the stored tail by broadcasting its own positions.
+    the stored tail by broadcasting its own positions. ``check_batches``
+    limits the stored rows checked to the named earlier batches, for
+    callers that know which ones can hold the batch's positions.
     """
     name = qualified(database, table)
     columns = [c for c in spark.table(name).columns if c != BATCH_COLUMN]
     small = max_rows is not None and max_rows <= SINGLE_TASK_ROWS
     batch = (rows.coalesce(1) if small else rows).select(*columns).distinct()
     if position:
-        stored = spark.table(name).filter(F.col(BATCH_COLUMN) != F.lit(batch_id)).drop(BATCH_COLUMN)
+        stored = spark.table(name).filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
+        if check_batches is not None:
+            stored = stored.filter(F.col(BATCH_COLUMN).isin(check_batches))
+        stored = stored.drop(BATCH_COLUMN)
         if bounds is not None and small:
             batch = _new_small_records(batch, stored, bounds)
         elif bounds is not None:
