@@ -188,6 +188,18 @@ def append_batch(
     return n
 
 
+def put_batch(spark: SparkSession, rows: DataFrame, database: str, table: str, batch_id: str, location: str) -> None:
+    """Write ``rows`` as batch ``batch_id`` of a table as they are, with no
+    de-duplication or position check: for small rows that are unique by
+    construction, such as one metrics row per batch. Rerunning the batch
+    replaces its partition."""
+    name = qualified(database, table)
+    columns = [c for c in spark.table(name).columns if c != BATCH_COLUMN]
+    rows.select(*columns).write.mode("overwrite").parquet(f"{location}/{BATCH_COLUMN}={batch_id}")
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{BATCH_COLUMN}` = '{batch_id}')")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
 def _remove_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
