@@ -86,6 +86,17 @@ def test_iso_utc_keeps_only_needed_fraction_digits(spark):
     assert whole[0] == "2025-03-06T22:11:11Z"
 
 
+def test_iso_utc_ignores_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 6, 22, 11, 11, 536000, tzinfo=dt.timezone.utc),)], "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        text = df.select(iso_utc(F.col("t"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert text == "2025-03-06T22:11:11.536Z"
+
+
 def test_spread_input_only_splits_coarse_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
     one = spark.range(1000).coalesce(1)

@@ -50,16 +50,19 @@ def include_tables(events: DataFrame, databases: list[str], tables: list[str], d
 
 
 def iso_utc(col: Column, fraction: bool = True) -> Column:
-    """ISO-8601 UTC text of a timestamp (the session zone is UTC).
+    """ISO-8601 UTC text of a timestamp, whatever the session time zone.
 
     With ``fraction`` the sub-second digits are kept when there are any,
     as few as needed (``…:11.536Z``), and a whole second prints as
     ``…:11Z``; the text then reads back to the same instant. Without it
     the time is truncated to whole seconds.
     """
+    # date_format prints wall time in the session zone; shifting the
+    # instant by that zone's offset first makes it print UTC wall time.
+    utc = F.to_utc_timestamp(col, F.current_timezone())
     if not fraction:
-        return F.date_format(col, ISO_UTC_FORMAT)
-    return F.regexp_replace(F.date_format(col, ISO_UTC_MICROS_FORMAT), r"\.?0+Z$", "Z")
+        return F.date_format(utc, ISO_UTC_FORMAT)
+    return F.regexp_replace(F.date_format(utc, ISO_UTC_MICROS_FORMAT), r"\.?0+Z$", "Z")
 
 
 def wire_value(col: Column, data_type: T.DataType, fraction: bool = True) -> Column:
