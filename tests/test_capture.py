@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tributary.operators import mutations as M
 from tributary.plans import capture, source_changes
 from tributary.plans.inputs import customers_a, customers_b
 
@@ -39,3 +40,31 @@ def test_mutations_emit_one_event_per_changed_row(spark, small):
     deleted = source_changes.deleted_row_count(spark, small).first()["deleted"]
     assert deleted == a.count() - survivors
     assert source_changes.delete_rows(spark, small).filter((F.col("id") % 10 == 2) & (F.col("id") > 100)).count() == 0
+
+
+def test_constraint_check_lists_every_broken_rule(spark):
+    # Rows made up for the test: a repeated key, a missing e-mail, a name
+    # over 50 characters and e-mails equal ignoring case, accents and
+    # trailing blanks.
+    rows = [
+        (1, "Ana", "Ruiz", "ana@example.test"),
+        (1, "Ana", "Ruiz", "ana2@example.test"),
+        (2, "B" * 51, "Lee", "lee@example.test"),
+        (3, "Cy", "Ng", None),
+        (4, "Dé", "Ot", "Dé@Example.test"),
+        (5, "De", "Ot", "de@example.test  "),
+        (6, "Ed", "Po", "ed@example.test"),
+    ]
+    table = spark.createDataFrame(rows, "id long, first_name string, last_name string, email string")
+    got = sorted(
+        (r["id"], r["rule"])
+        for r in M.check_constraints(table, "customers", source_changes.CUSTOMER_RULES).collect()
+    )
+    # One row per (key, rule): both rows of key 1 report it once.
+    assert got == [
+        (1, "id_unique"),
+        (2, "first_name_length"),
+        (3, "email_not_null"),
+        (4, "email_unique"),
+        (5, "email_unique"),
+    ]
