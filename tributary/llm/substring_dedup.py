@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.storage import stored
 from tributary.llm.words import (
     PLAIN,
     PLAIN_WORD,
@@ -112,7 +113,7 @@ def _repeated_windows(docs: DataFrame, stretches: DataFrame, length: int) -> Dat
                 )
 
     places = stretches.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    windows = docs.join(places, "doc").mapInArrow(expand, "window long, anchor long, doc long, first int")
+    windows = stored(docs.join(places, "doc").mapInArrow(expand, "window long, anchor long, doc long, first int"), "windows")
     earliest = windows.groupBy("window", "anchor").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
     shared = earliest.where("earliest < latest").drop("latest")
     return windows.join(shared, ["window", "anchor"]).where("earliest < doc").select("doc", "first", F.col("first").alias("last"))
@@ -134,9 +135,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         F.min("earliest").alias("leader"), F.max("latest").alias("last_doc"), F.count("*").alias("variants")
     )
     shared = earliest.drop("latest").join(seeds.where("leader < last_doc").select("anchor", "variants"), "anchor")
-    met = stretches.join(shared, ["anchor", "stretch"])
-    whole = met.where("earliest < doc").select("doc", "first", "last")
-    partial = met.where("earliest = doc and variants > 1").select("doc", "first", "last")
+    met = stretches.join(shared, ["anchor", "stretch"]).where("earliest < doc or variants > 1")
+    met = stored(met.select("doc", "first", "last", (F.col("earliest") < F.col("doc")).alias("whole")), "stretches")
+    whole, partial = (met.where(test).drop("whole") for test in ("whole", "not whole"))
     found = whole.unionByName(_repeated_windows(plain, partial, length))
     return found.groupBy(F.col("doc").alias(key)).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
