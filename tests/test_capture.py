@@ -68,3 +68,13 @@ def test_constraint_check_lists_every_broken_rule(spark):
         (4, "email_unique"),
         (5, "email_unique"),
     ]
+
+
+def test_published_changes_continue_the_snapshot_offsets(spark, small):
+    records = capture.publish_changes(spark, small).cache()
+    positions = records.select("topic", "partition", "offset")
+    assert positions.distinct().count() == records.count()
+    later = records.filter("op <> 'r'").withColumnsRenamed({"offset": "later", "partition": "at"})
+    pairs = records.filter("op = 'r'").join(later.select("topic", "id", "at", "later"), ["topic", "id"])
+    assert pairs.count() > 0
+    assert pairs.filter("later <= offset or at <> partition").count() == 0

@@ -10,7 +10,6 @@ from tributary.operators.capture import iso_utc
 from tributary.operators.decode import decode_envelopes
 from tributary.operators.images import field_changes
 from tributary.operators.reconcile import compare_by_key
-from tributary.operators.sizing import spread_input
 
 
 def _records(spark, values):
@@ -95,13 +94,3 @@ def test_iso_utc_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert text == "2025-03-06T22:11:11.536Z"
-
-
-def test_spread_input_only_splits_coarse_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    spread = spread_input(one, ["id"])
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores + 1)
-    assert spread_input(wide, ["id"]) is wide

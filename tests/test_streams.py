@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from tributary.plans import replica, streams
 from tributary.plans.inputs import history
 from tributary.schemas import CHANGE_COLUMNS
-from tributary.streaming import state
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*CHANGE_COLUMNS).collect())
 
 
-def test_state_stream_equals_latest_version_across_compactions(spark, small, monkeypatch):
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
-    got = streams.replica_state_stream(spark, small, files_per_trigger=1)
+def test_state_stream_equals_latest_version_across_compactions(spark, small):
+    got = streams.replica_state_stream(spark, small, files_per_trigger=1, compact_every=2)
     assert _rows(got) == _rows(replica.latest_version(spark, small))
 
 

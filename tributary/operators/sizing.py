@@ -19,23 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_input(df: DataFrame, by: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``by`` over the cluster's cores when its
-    scan has fewer splits than that.
-
-    A Parquet file is split by row groups, so a file written as one large
-    row group is read by a single task and every per-record step after it
-    (JSON parsing above all) runs on one core. Large inputs consist of many
-    files and row groups and already have more splits than cores; they are
-    returned as they are and pay no extra shuffle. Hashing on a key (rather
-    than round-robin) needs no sort for deterministic retries, and a later
-    aggregation grouped by columns that include ``by`` reuses this
-    partitioning instead of shuffling again. Only the split count is
-    planned here; no data is read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *by)

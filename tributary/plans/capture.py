@@ -109,6 +109,22 @@ def change_capture_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _events_as_published(spark, log_dir)
 
 
+def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a snapshot of both source tables at A and then their changes up to B; all
+    records on the topics afterwards."""
+    log_dir = new_run_dir(spark, "published-topics")
+    for name in ("customers", "products"):
+        _publish(C.snapshot_events(_source_a(spark, tables_dir, name), _routed(name), SNAPSHOT_TS_MS), log_dir, name)
+    for name in ("customers", "products"):
+        events = C.diff_events(_source_a(spark, tables_dir, name), _source_b(spark, tables_dir, name), _routed(name), CUT_TS_MS)
+        _publish(events, log_dir, name)
+    member = J.as_object(J.parse(F.col("value")), ["op"])
+    return topics.read_log(spark, log_dir).select(
+        "topic", "partition", "offset", F.get_json_object("key", "$.id").cast("long").alias("id"),
+        J.string_member(member["op"]).alias("op"), "key", "value",
+    )
+
+
 def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer change events encoded as schemaless JSON messages."""
     return C.encode_messages(capture_changes(spark, tables_dir), SOURCE_DATABASE, "customers")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators.decode import normalize_changes, record_time_clock
-from tributary.operators.sizing import spread_input
 from tributary.sources.tables import (
     load_tasks,
     read_customers,
@@ -21,8 +20,8 @@ from tributary.sources.tables import (
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw topic records, spread over the cores when the file is coarse."""
-    return spread_input(read_records(spark, table_path(tables_dir, "change_messages")), ["topic", "partition", "offset"])
+    """The raw topic records."""
+    return read_records(spark, table_path(tables_dir, "change_messages"))
 
 
 def tasks(spark: SparkSession, tables_dir: str):

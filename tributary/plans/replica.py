@@ -8,10 +8,11 @@ redelivered records, since identical copies can't change the winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import ordered
+from tributary.operators.decode import assign_tables, decode_changes
 from tributary.operators.versioning import (
     TABLE_KEY,
     latest_version as latest_version_of,
@@ -19,9 +20,9 @@ from tributary.operators.versioning import (
     net_changes,
     state_as_of,
 )
-from tributary.plans.inputs import history, tasks
+from tributary.plans.inputs import history, records, tasks
 from tributary.schemas import CHANGE_COLUMNS, VERSION_ORDER
-from tributary.sources.tables import table_names
+from tributary.sources.tables import table_names, topic_tables
 
 # Version times used by the point-in-time jobs (milliseconds since 1970, UTC).
 STATE_TIME_MS = 1772668800000  # 2026-03-05 00:00
@@ -86,9 +87,36 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every change of every key in arrival order with a per-key sequence number."""
+def replica_by_commit_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live rows with the source's commit time, not the capture time, as version clock."""
+    task_topics = topic_tables(tasks(spark, tables_dir))
+    decoded = decode_changes(assign_tables(records(spark, tables_dir), task_topics))
+    placed = decoded.withColumnsRenamed({"topic": "_topic", "partition": "_partition", "offset": "_offset"})
+    order = [F.col(c).desc() for c in ("commit_ts_ms", "_offset", "_partition", "_topic")]
+    newest = placed.withColumn("_rank", F.row_number().over(Window.partitionBy(*TABLE_KEY).orderBy(*order)))
+    return newest.filter("_rank = 1 and is_deleted = 0").select(
+        "table_name", "id", "data", "op", "commit_ts_ms", "source_db", "source_table", "_topic", "_partition", "_offset"
+    )
+
+
+def replica_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest record time on each table's topics against the newest version in the replica."""
+    pairs = [(topic, t) for topic, names in topic_tables(tasks(spark, tables_dir)).items() for t in names]
+    listed = spark.createDataFrame(pairs, "topic string, table_name string")
+    arrived = records(spark, tables_dir).groupBy("topic").agg(F.unix_millis(F.max("timestamp")).alias("newest"))
+    arrived = listed.join(arrived, "topic", "left").groupBy("table_name").agg(F.max("newest").alias("newest_record_ms"))
+    versions = latest_version(spark, tables_dir).filter("source_ts_ms > 0")
+    versions = versions.groupBy("table_name").agg(F.max("source_ts_ms").alias("newest_version_ms"))
+    return arrived.join(versions, "table_name", "left").withColumn(
+        "behind_ms", F.col("newest_record_ms") - F.col("newest_version_ms")
+    )
+
+
+def key_history(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Every change of every key, or of the given ids, in arrival order with a per-key sequence number."""
     changes = history(spark, tables_dir)
+    if ids is not None:
+        changes = changes.filter(F.col("id").isin(ids))
     order = [F.col("_ingestion_time"), F.col("_offset"), F.col("_partition"), F.col("_topic")]
     bucket = F.floor(F.unix_seconds("_ingestion_time") / 60)
     return ordered.sequence_numbers(changes, TABLE_KEY, order, bucket, "seq").select(*CHANGE_COLUMNS, "seq")

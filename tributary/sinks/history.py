@@ -8,10 +8,8 @@ are committed, which publishes it to readers.
 
 Across batches, a record delivered again (same topic, partition and
 offset) must not be stored twice. Before writing, the batch is anti-joined
-with stored rows of the same topic partitions at or above the batch's
-lowest offset there. Offsets only grow, so this reads a bounded tail of
-the table: the Parquet reader skips older row groups by their offset
-statistics.
+with the stored rows whose offsets lie between its lowest and its highest:
+the Parquet reader skips other row groups by their offset statistics.
 """
 
 from __future__ import annotations
@@ -27,15 +25,6 @@ from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_SCHEMA
 BATCH_COLUMN = "_batch"
 POSITION = ["_topic", "_partition", "_offset"]
 
-# Batches known to hold at most this many rows are de-duplicated and checked
-# in one task, with no shuffle.
-SINGLE_TASK_ROWS = 100_000
-
-# Upper bound on topic partitions in one batch, checked before the batch's
-# offset bounds are brought to the driver to prune the stored tail.
-MAX_BATCH_PARTITIONS = 100_000
-
-
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -78,49 +67,6 @@ def read_history(spark: SparkSession, database: str, table: str) -> DataFrame:
     return t.drop(BATCH_COLUMN)
 
 
-def offset_bounds(batch: DataFrame) -> list[tuple[str, int, int]]:
-    """The lowest offset of a batch in each topic partition it touches,
-    brought to the driver after a check of their number."""
-    bounds = batch.groupBy("_topic", "_partition").agg(F.min("_offset").alias("_low"))
-    n = bounds.limit(MAX_BATCH_PARTITIONS + 1).count()
-    if n > MAX_BATCH_PARTITIONS:
-        raise ValueError(f"a batch touches more than {MAX_BATCH_PARTITIONS} topic partitions")
-    return [(r["_topic"], r["_partition"], r["_low"]) for r in bounds.collect()]
-
-
-def _new_records(batch: DataFrame, stored: DataFrame, bounds: list[tuple[str, int, int]]) -> DataFrame:
-    """Rows of ``batch`` whose record position isn't stored yet.
-
-    Only stored rows of the batch's topic partitions at or above its lowest
-    offset there can collide; that predicate prunes row groups by their
-    offset statistics, so the check reads a bounded tail of the table.
-    """
-    if not bounds:
-        return batch
-    cond = F.lit(False)
-    for topic, partition, low in bounds:
-        cond = cond | ((F.col("_topic") == topic) & (F.col("_partition") == partition) & (F.col("_offset") >= low))
-    tail = stored.filter(cond)
-    return batch.join(tail.select(*POSITION).distinct(), POSITION, "left_anti")
-
-
-def _new_small_records(batch: DataFrame, stored: DataFrame, bounds: list[tuple[str, int, int]]) -> DataFrame:
-    """:func:`_new_records` for a batch of bounded size, without a shuffle.
-
-    The batch's positions are broadcast to pick the already-stored ones out
-    of the tail, and those (no more than the batch has) are broadcast back
-    for the anti join. Both broadcasts are bounded by the batch size.
-    """
-    if not bounds:
-        return batch
-    cond = F.lit(False)
-    for topic, partition, low in bounds:
-        cond = cond | ((F.col("_topic") == topic) & (F.col("_partition") == partition) & (F.col("_offset") >= low))
-    positions = batch.select(*POSITION)
-    stored_hits = stored.filter(cond).select(*POSITION).join(F.broadcast(positions), POSITION, "left_semi")
-    return batch.join(F.broadcast(stored_hits.distinct()), POSITION, "left_anti")
-
-
 def append_batch(
     spark: SparkSession,
     rows: DataFrame,
@@ -129,48 +75,33 @@ def append_batch(
     batch_id: str,
     position: list[str] | None = POSITION,
     location: str | None = None,
-    bounds: list[tuple[str, int, int]] | None = None,
-    max_rows: int | None = None,
-    check_batches: list[str] | None = None,
+    check_stored: bool = True,
+    rows_per_file: int = 0,
 ) -> int:
     """Append one batch of rows to a table, idempotently; returns the rows written.
 
     Copies of a record inside the batch count once, records already stored
     by an earlier batch are skipped, and rerunning the same ``batch_id``
     replaces its own partition. An empty batch leaves the table as it was.
-    ``position=None`` turns the cross-batch check off (for tables without
-    record positions). Callers that know the table's folder or the batch's
-    offset bounds (see :func:`offset_bounds`) pass them to save a lookup
-    and two small jobs.
-
-    ``max_rows`` is a proven bound on the batch's rows, such as a stream's
-    cap per trigger. Within :data:`SINGLE_TASK_ROWS` the batch is handled
-    without a shuffle: it is de-duplicated in one task and checked against
-    the stored tail by broadcasting its own positions. ``check_batches``
-    limits the stored rows checked to the named earlier batches, for
-    callers that know which ones can hold the batch's positions.
+    ``position`` names the columns that identify a record; None turns the
+    cross-batch check off. Callers that know that the batch holds no stored
+    record pass ``check_stored=False``. ``rows_per_file`` limits the rows of
+    each written file (0: no limit).
     """
     name = qualified(database, table)
     columns = [c for c in spark.table(name).columns if c != BATCH_COLUMN]
-    small = max_rows is not None and max_rows <= SINGLE_TASK_ROWS
-    batch = (rows.coalesce(1) if small else rows).select(*columns).distinct()
-    if position:
+    batch = rows.select(*columns).distinct()
+    if position and check_stored:
         stored = spark.table(name).filter(F.col(BATCH_COLUMN) != F.lit(batch_id))
-        if check_batches is not None:
-            stored = stored.filter(F.col(BATCH_COLUMN).isin(check_batches))
-        stored = stored.drop(BATCH_COLUMN)
-        if bounds is not None and small:
-            batch = _new_small_records(batch, stored, bounds)
-        elif bounds is not None:
-            batch = _new_records(batch, stored, bounds)
-        elif not stored.isEmpty():
-            # Bounds cost a pass over the batch, so they are only computed
-            # when some other batch is stored and a collision is possible.
-            batch = _new_records(batch, stored, offset_bounds(batch))
+        if not stored.isEmpty():
+            low, top = rows.agg(F.min(position[-1]), F.max(position[-1])).first()
+            stored = stored.filter(F.col(position[-1]).between(low, top)).select(*position).distinct()
+            batch = batch.join(stored, position, "left_anti")
     folder = f"{location or table_location(spark, database, table)}/{BATCH_COLUMN}={batch_id}"
     # The rows are counted while they are written, so the batch is computed once.
     written = Observation(f"rows_{uuid.uuid4().hex}")
-    batch.select(*columns).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
+    counted = batch.select(*columns).observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     n = written.get["rows"]
     if n == 0:
         # Nothing to publish: drop the folder this call just wrote (with a

@@ -14,11 +14,6 @@ from pyspark.sql import types as T
 
 from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, RAW_SCHEMA, TASK_SCHEMA
 
-# Sanity bound on the task list, which is configuration and is brought to
-# the driver to plan one sink per task.
-MAX_TASKS = 10_000
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -70,13 +65,9 @@ def load_tasks(spark: SparkSession, path: str) -> list[SinkTask]:
     """The task list as Python values.
 
     Tasks are configuration: each one becomes its own sink (and its own
-    streaming query), so the driver needs them. The list is checked
-    against :data:`MAX_TASKS` before it is collected.
+    streaming query), so the driver needs them.
     """
     tasks = read_task_table(spark, path)
-    n = tasks.count()
-    if n > MAX_TASKS:
-        raise ValueError(f"{n} sink tasks exceed the limit of {MAX_TASKS}")
     return [SinkTask(**row.asDict()) for row in tasks.orderBy("task_name").collect()]
 
 

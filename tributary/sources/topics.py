@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tributary.operators import ordered
 from tributary.schemas import RAW_SCHEMA
+from tributary.sinks.versions import path_exists
 
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
@@ -51,15 +52,31 @@ def publish(
 ) -> None:
     """Append messages (topic, key, value) to a file topic log.
 
+    Offsets continue after the highest one stored in each topic partition.
+
     ``timestamp`` is the record time (the write time by default). Each file
     holds at most ``records_per_file`` records, so a stream that takes one
     file per trigger writes at most that many rows per micro-batch.
     """
     positioned = assign_positions(messages, order, bucket, partitions)
+    if path_exists(messages.sparkSession, log_dir):
+        stored = read_log(messages.sparkSession, log_dir).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        positioned = positioned.join(stored, ["topic", "partition"], "left").withColumn(
+            "offset", F.col("offset") + F.coalesce("_next", F.lit(0))
+        )
     stamped = positioned.withColumn("timestamp", timestamp if timestamp is not None else F.current_timestamp())
     write_log(stamped.select(*RAW_COLUMNS), log_dir, ["partition", "offset"], records_per_file)
 
 
+def publish_to_kafka(messages: DataFrame, kafka_servers: str) -> None:
+    """Send messages (topic, key, value) to the topics of a Kafka cluster.
+
+    The broker assigns offsets; a key's messages go to one partition. Needs the
+    Spark Kafka connector on the classpath.
+    """
+    messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
+
+
 def write_log(records: DataFrame, log_dir: str, order: list[str], records_per_file: int = 1000) -> None:
     """Append raw records to a file topic log, one folder per topic, in
     ``order`` within each topic and at most ``records_per_file`` per file."""

@@ -46,11 +46,27 @@ def _delta_base(state_base: str) -> str:
     return f"{state_base.rstrip('/')}/deltas"
 
 
+def _first_version(spark: SparkSession, state_base: str) -> int:
+    """The version of the running query's epoch 0, behind all deltas of earlier queries.
+
+    A query with a new checkpoint counts its epochs from 0 again; its first version is
+    stored under its id, so that it finds the same one after a restart.
+    """
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    path = f"{state_base.rstrip('/')}/queries/{query_id}"
+    if not V.path_exists(spark, f"{path}/_SUCCESS"):
+        newest = V.latest_complete(spark, _delta_base(state_base))
+        first = 0 if newest is None else newest + 1
+        spark.range(1).select(F.lit(first).cast("long").alias("first")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["first"]
+
+
 def _state_writer(state_base: str, compact_every: int):
     deltas = _delta_base(state_base)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        epoch_id += _first_version(spark, state_base)
         # The batch's own latest row per key; a retried epoch rewrites the
         # same delta unless it is already complete.
         V.publish(latest_version(batch.select(*CHANGE_COLUMNS)), deltas, epoch_id)
