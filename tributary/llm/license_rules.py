@@ -78,7 +78,7 @@ FORMS = [
     ("(?:subject to|governed by|covered by|under) (?:the terms of )?{n} licen[cs]e%s" % _VERSION, 1, 0.9),
     ("spdx licen[cs]e identifier (?:{i})", 1, 1.0),
     ("licen[cs]e (?:is )?(?:{i})", 2, 0.7),
-    ("{n} licen[cs]e%s" % _VERSION, 2, 0.8),
+    ("{n}%s licen[cs]e%s" % (_VERSION, _VERSION), 2, 0.8),
     ("(?:{i}) licen[cs]ed", 2, 0.8),
 ]
 #: Sentences of licence texts that name no license.
