@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import decontamination, jaccard_join, pu_quality, source_mixing, substring_dedup
-from tributary.session import new_run_dir
+from tributary.llm.storage import stored
 from tributary.sources.tables import table_path
 
 
@@ -59,9 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The result of all stages over ``<tables_dir>/documents.parquet``."""
-    folder = new_run_dir(spark, "corpus")
     docs = _table(spark, tables_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
     return docs

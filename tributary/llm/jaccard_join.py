@@ -18,7 +18,7 @@ its own). After that, only documents that are still in different components are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.components import components
+from tributary.llm.storage import stored
 from tributary.llm.words import FOLDED, hash_words, text_blocks, window_hashes
-from tributary.session import new_run_dir
+from tributary.operators.sizing import broadcast_if_small
 
 WORDS = 5
 #: Similarity as parts of 100, so that the threshold is tested in whole numbers.
@@ -36,6 +37,8 @@ PERCENT = 75
 #: Documents with more shingles than this show only tokens whose hash is in the lowest third.
 SHOW_ALL = 200
 SHOWN = np.uint64((1 << 64) // 3)
+#: Ids of surviving documents that are sent to every task; with more, texts are joined by id.
+SENT_IDS = 2_000_000
 
 
 def _sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
@@ -74,77 +77,125 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc long, n long, mark_a long, mark_b long")
 
 
-def _with_company(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
-    """Ids of documents that may have a partner by the tokens they show (first order).
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, first all lowest bytes, then all second ones, and so on.
 
-    Tokens travel in blocks: of each batch of documents, those of one hash range form one
-    row. Within a batch, tokens of several documents are settled at once and only announced,
-    so a token of very many documents stays a small part of any task's input.
+    High bytes of ids and of shortened hashes hardly change, so they compress to nothing.
     """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    parts = [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(8, -1).T).view(kind).ravel() for b in column.to_pylist() if b is not None]
+    return np.concatenate(parts) if parts else np.empty(0, kind)
+
+
+def _dealt(by: np.ndarray, columns: dict[str, np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
+    """One row for each value of ``by`` with the packed values that belong to it."""
+    order = np.argsort(by, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(by[order])) + 1) if len(order) else []
+    rows = [{schema.names[0]: int(by[at[0]])} | {name: _packed(values[at]) for name, values in columns.items()} for at in groups]
+    return pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+_SHOWN_TOKENS = pa.schema([("part", pa.int64()), ("tokens", pa.binary()), ("docs", pa.binary()), ("shared", pa.binary()), ("need", pa.binary())])
+_COUNTS = pa.schema([("part", pa.int64()), ("docs", pa.binary()), ("shared", pa.binary()), ("need", pa.binary())])
+
+
+def _announced(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
+    """What a batch shows to others, and what it can settle itself.
+
+    Returns tokens and their documents (-1: only to tell others that the token exists), and
+    for each document the tokens found shared within the batch and the number it needs.
+    """
+    tokens, owners, need = [], [], []
+    for number, own in enumerate(sets):
+        low = own[: np.searchsorted(own, SHOWN)]
+        judged = own if len(own) * 100 <= SHOW_ALL * percent else low
+        shown = own if len(own) <= SHOW_ALL else low
+        # So many of the judged tokens may stand nowhere else.
+        need.append(len(judged) - (len(own) - _needed(len(own), percent)))
+        tokens.append(shown)
+        owners.append(np.where(np.arange(len(shown)) < len(judged), number, -1))
+    token, owner = np.concatenate(tokens), np.concatenate(owners)
+    order = np.argsort(token, kind="stable")
+    token, owner = token[order], owner[order]
+    first = np.flatnonzero(np.append(True, token[1:] != token[:-1])) if len(token) else np.empty(0, np.int64)
+    sizes = np.diff(np.append(first, len(token)))
+    many = sizes > 1
+    shared = np.bincount(owner[np.repeat(many, sizes) & (owner >= 0)], minlength=len(docs))
+    # A token of several documents is sent twice without a document: enough to tell others.
+    single = np.where(many | (owner[first] < 0), -1, docs[owner[first]])
+    return np.append(token[first], token[first[many]]), np.append(single, np.full(int(many.sum()), -1)), shared, np.array(need)
+
+
+def _with_company(sets: DataFrame, percent: int, parts: int, read: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, list[np.ndarray]]]]) -> DataFrame:
+    """``doc`` of the sets that may have a partner by the tokens they show (first order).
+
+    Tokens travel in blocks: of each batch, those of one hash range form one row. Tokens of
+    several documents of a batch are settled at once and only announced, so a token of very
+    many documents stays a small part of any task's input.
+    """
+    counters = max(1, parts // 8)
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, owners, settled = [], [], []
-            for rows, texts in text_blocks(batch, "text"):
-                for doc, own in zip(rows.column("doc").to_pylist(), _sets(texts, size), strict=True):
-                    if not len(own):
-                        continue
-                    low = own[: np.searchsorted(own, SHOWN)]
-                    judged = own if len(own) * 100 <= SHOW_ALL * percent else low
-                    lacking = len(own) - _needed(len(own), percent)  # tokens that may stand nowhere else
-                    settled.append((doc, len(judged) - lacking, 0))
-                    shown = own if len(own) <= SHOW_ALL else low
-                    tokens.append(shown)
-                    owners.append(np.where(shown <= (judged[-1] if len(judged) else 0), len(settled) - 1, -1) if len(judged) else np.full(len(shown), -1))
-            if not tokens:
-                continue
-            docs_, need = (np.array(c, np.int64) for c in list(zip(*settled, strict=True))[:2])
-            token, owner = np.concatenate(tokens), np.concatenate(owners)
-            order = np.argsort(token, kind="stable")
-            token, owner = token[order], owner[order]
-            first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-            many = np.diff(np.append(first, len(token))) > 1
-            inside = np.repeat(many, np.diff(np.append(first, len(token)))) & (owner >= 0)
-            shared = np.bincount(owner[inside], minlength=len(docs_))
-            # A token of several documents is sent twice without owner: enough to tell others.
-            sent = np.concatenate([token[first], token[first[many]]])
-            by = np.concatenate([np.where(many, -1, owner[first]), np.full(int(many.sum()), -1)])
-            by = np.where(by >= 0, docs_[by], -1)
-            part = (sent * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)).astype(np.int64) % parts
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.append(True, np.diff(part[order]) != 0))
-            rows_ = [
-                {"part": int(part[at[0]]), "tokens": sent[at].tobytes(), "owners": by[at].tobytes(), "doc": None, "shared": None, "need": None}
-                for at in np.split(order, cuts[1:])
-            ]
-            yield pa.RecordBatch.from_pylist(rows_, schema=kind)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs_ % parts), pa.nulls(len(docs_), pa.binary()), pa.nulls(len(docs_), pa.binary()), pa.array(docs_), pa.array(shared), pa.array(need)],
-                schema=kind,
-            )
+            blocks = [(d, s) for d, s in read(batch) if len(d)]
+            if blocks:
+                docs, sets_ = np.concatenate([d for d, _ in blocks]), [s for _, block in blocks for s in block]
+                token, owner, shared, need = _announced(docs, sets_, percent)
+                # Within its part, 40 bits tell a token from others. Should two be taken for one,
+                # a document stays that could have gone; none is lost.
+                mixed = token * np.uint64(0xD6E8FEB86659FD93)
+                part = (mixed >> np.uint64(40)).astype(np.int64) % parts
+                yield _dealt(part, {"tokens": mixed & np.uint64((1 << 40) - 1), "docs": owner}, _SHOWN_TOKENS)
+                yield _dealt(docs % parts, {"docs": docs, "shared": shared, "need": need}, _SHOWN_TOKENS)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, owners = [], []
+        tokens, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for batch in batches:
+            shown = pc.is_valid(batch.column("tokens"))
+            counted = batch.filter(pc.invert(shown))
+            columns = {name: _unpacked(counted.column(name), np.int64) for name in ("docs", "shared", "need")}
+            yield _dealt(columns["docs"] // parts % counters, columns, _COUNTS)
+            batch = batch.filter(shown)
+            tokens.append(_unpacked(batch.column("tokens"), np.uint64))
+            owners.append(_unpacked(batch.column("docs"), np.int64))
+        token, owner = np.concatenate(tokens), np.concatenate(owners)
+        order = np.argsort(token)
+        token, owner = token[order], owner[order]
+        same = token[1:] == token[:-1]
+        found = owner[np.append(same, False) | np.append(False, same)] if len(token) else owner
+        doc, shared = np.unique(found[found >= 0], return_counts=True)
+        yield _dealt(doc // parts % counters, {"docs": doc, "shared": shared, "need": np.full(len(doc), np.iinfo(np.int64).min)}, _COUNTS)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [[np.empty(0, np.int64)] for _ in range(3)]
         for batch in batches:
-            counted = batch.filter(pc.is_valid(batch.column("doc")))
-            yield counted.select(["doc", "shared", "need"])
-            for block, by in zip(batch.column("tokens").to_pylist(), batch.column("owners").to_pylist(), strict=True):
-                if block is not None:
-                    tokens.append(np.frombuffer(block, np.uint64))
-                    owners.append(np.frombuffer(by, np.int64))
-        if tokens:
-            token, owner = np.concatenate(tokens), np.concatenate(owners)
-            order = np.argsort(token)
-            token, owner = token[order], owner[order]
-            same = token[1:] == token[:-1]
-            found = owner[np.append(same, False) | np.append(False, same)]
-            doc, shared = np.unique(found[found >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(shared), pa.nulls(len(doc), pa.int64())], ["doc", "shared", "need"])
-
-    kind = pa.schema([("part", pa.int64()), ("tokens", pa.binary()), ("owners", pa.binary()), ("doc", pa.int64()), ("shared", pa.int64()), ("need", pa.int64())])
-    shown = docs.mapInArrow(show, "part long, tokens binary, owners binary, doc long, shared long, need long")
-    met = shown.repartition(parts, "part").mapInArrow(meet, "doc long, shared long, need long")
-    return met.groupBy("doc").agg(F.sum("shared").alias("shared"), F.max("need").alias("need")).where("shared >= need").select("doc")
+            for column, name in zip(columns, ("docs", "shared", "need"), strict=True):
+                column.append(_unpacked(batch.column(name), np.int64))
+        docs, shared, need = map(np.concatenate, columns)
+        doc, at = np.unique(docs, return_inverse=True)
+        least = np.full(len(doc), np.iinfo(np.int64).min)
+        np.maximum.at(least, at, need)
+        yield pa.RecordBatch.from_arrays([pa.array(doc[np.bincount(at, shared, len(doc)) >= least])], ["doc"])
+
+    shown = sets.mapInArrow(show, "part long, tokens binary, docs binary, shared binary, need binary")
+    met = shown.repartition(parts, "part").mapInArrow(meet, "part long, docs binary, shared binary, need binary")
+    return met.repartition(counters, "part").mapInArrow(decide, "doc long")
+
+
+def _sets_of_texts(size: int) -> Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, list[np.ndarray]]]]:
+    def read(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        for rows, texts in text_blocks(batch, "text"):
+            pairs = [(d, s) for d, s in zip(rows.column("doc").to_pylist(), _sets(texts, size), strict=True) if len(s)]
+            yield np.array([d for d, _ in pairs], np.int64), [s for _, s in pairs]
+
+    return read
+
+
+def _stored_sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    yield batch.column("doc").to_numpy(), [s.view(np.uint64) for s in _arrays(batch.column("tokens"))]
 
 
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
@@ -242,22 +293,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     included, have no shingles and stay alone. Ids must be unique.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "similar-groups")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     plain = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     profiles = stored(_profiles(plain, words), "profiles")
     # Documents with equal sets are represented by the first of them from here on.
     same = ["n", "mark_a", "mark_b"]
     first = profiles.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first"))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * docs.rdd.getNumPartitions())
-    alive = _with_company(plain, words, percent, parts).join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
+    alive = _with_company(plain, percent, parts, _sets_of_texts(words)).join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
+    alive = broadcast_if_small(stored(alive, "survivors"), SENT_IDS)
     sets = stored(_set_table(plain.join(alive, "doc", "left_semi"), words), "sets")
-    prefixes = stored(_prefixes(sets, percent), "prefixes")
-    hubs = prefixes.groupBy("token").agg(F.min(F.struct("own", "doc")).alias("hub"), F.count("*").alias("size")).where("size > 1").select("token", "hub.doc").withColumnRenamed("doc", "hub")
+    # Without the copies and the documents that dropped out, more of the rest stand alone.
+    alive = broadcast_if_small(stored(_with_company(sets, percent, parts, _stored_sets), "survivors"), SENT_IDS)
+    prefixes = stored(_prefixes(sets.join(alive, "doc", "left_semi"), percent), "prefixes")
+    hubs = prefixes.groupBy("token").agg(F.min(F.struct("own", "doc")).alias("least"), F.count("*").alias("size"))
+    hubs = hubs.where("size > 1").select("token", F.col("least.doc").alias("hub"))
     spokes = prefixes.join(hubs, "token").where("doc <> hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
     links = stored(_verify(spokes, sets, percent), "links")
     rest = _verify(_candidates_left(prefixes, components(links), hubs, percent), sets, percent)
