@@ -93,7 +93,7 @@ def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered records (one position seen more than once) and replayed
-    envelopes (one value at more than one position).
+    envelopes (one value of a topic at more than one offset).
 
     Replays are grouped by a SHA-256 digest of the value with its length
     rather than the value itself, so the shuffle carries 40 bytes per
@@ -108,11 +108,11 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     positions = raw.filter(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len")
-    ).distinct()
+    )
     replayed = (
         positions.groupBy("topic", "_digest", "_len")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("offset").alias("copies"),
             F.min(F.struct("offset", "partition")).alias("_first"),
         )
         .filter(F.col("copies") > 1)

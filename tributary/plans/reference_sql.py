@@ -210,8 +210,8 @@ positions AS (
 replayed AS (
     SELECT 'replayed' AS kind, topic,
         arg_min("partition", ("offset", "partition")) AS "partition",
-        min("offset") AS "offset", count(*) AS copies
-    FROM positions GROUP BY topic, value HAVING count(*) > 1
+        min("offset") AS "offset", count(DISTINCT "offset") AS copies
+    FROM positions GROUP BY topic, value HAVING count(DISTINCT "offset") > 1
 )
 SELECT * FROM redelivered UNION ALL SELECT * FROM replayed
 """

@@ -214,7 +214,7 @@ def approx_distinct_changed_keys(spark: SparkSession, tables_dir: str, rsd: floa
     merge map-side, so a hot key costs nothing extra.
     """
     changes = history(spark, tables_dir, dedupe=False).filter(F.col("source_ts_ms") > 0)
-    day = F.to_date(F.timestamp_millis("source_ts_ms"))
+    day = F.date_from_unix_date(F.floor(F.col("source_ts_ms") / 86_400_000).cast("int"))
     return changes.groupBy("table_name", day.alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("approx_keys")
     )
