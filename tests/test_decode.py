@@ -33,6 +33,7 @@ ACCEPTED = [
     ('{"source":{"db":5,"table":"t"},"op":"t"}', 0, "", "t", 0, 0, "", "t"),
     ('{"schema":{},"payload":{"after":{"id":9},"op":"c"}}', 0, "", "", 0, 0, "", ""),
     ("null", 0, "", "", 0, 0, "", ""),
+    ('{"after":{"id":4,"id":5},"op":"c","op":"u"}', 5, {"id": 5}, "u", 0, 0, "", ""),
 ]
 
 REJECTED = [
@@ -40,6 +41,10 @@ REJECTED = [
     ("", "empty"),
     ('{"op":"c"', "invalid_json"),
     ("{'op':'c'}", "invalid_json"),
+    ('{"op":"c"} trailing', "invalid_json"),
+    ('{"op":"c"}{"op":"d"}', "invalid_json"),
+    ('{"op":"c"},1', "invalid_json"),
+    ('{"op":"c"}] trailing', "invalid_json"),
     ('[{"op":"c"}]', "not_object"),
     ("42", "not_object"),
     ('{"op":5}', "bad_op"),
@@ -82,6 +87,12 @@ def test_same_image_gives_same_data_whatever_the_spelling(spark):
     assert len(data) == 1
 
 
+def test_whole_numbers_with_an_exponent_print_as_integers(spark):
+    value = '{"after":{"id":1e2,"big":1e10,"huge":1e21,"half":25e-1,"text":"1.0,","none":null},"op":"c"}'
+    row = decode_changes(records_df(spark, [value])).collect()[0]
+    assert row["data"] == '{"big":10000000000,"half":2.5,"huge":1.0E21,"id":100,"none":null,"text":"1.0,"}'
+
+
 def test_redelivered_records_count_once_and_other_topics_are_ignored(spark):
     value = '{"after":{"id":1},"op":"c","ts_ms":1}'
     rows = [

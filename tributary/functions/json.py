@@ -12,7 +12,7 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant type names that a JSON integer literal parses to.
@@ -33,6 +33,27 @@ def parse(value: Column | str) -> Column:
     return F.try_parse_json(value)
 
 
+def keep_last_of_repeated(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept objects that repeat a member; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def sealed_text(value: Column) -> Column:
+    """JSON text put into an array in front of its own hash.
+
+    Spark's parser stops after the first JSON value and ignores what follows. In the
+    array, any text after the value makes it invalid or moves the hash.
+    """
+    return F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+
+
+def unsealed(value: Column, sealed: Column) -> Column:
+    """The Variant of ``value`` from its parsed :func:`sealed_text`; SQL NULL
+    unless the whole text is one JSON value."""
+    in_place = F.try_variant_get(sealed, "$[1]", "long") == F.xxhash64(value)
+    return F.when(in_place & F.variant_get(sealed, "$[2]", "variant").isNull(), F.variant_get(sealed, "$[0]", "variant"))
+
+
 def json_type(v: Column) -> Column:
     """The JSON type of a Variant: 'OBJECT<...>', 'ARRAY<...>', 'STRING',
     'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN' or 'VOID' (JSON null)."""
@@ -86,15 +107,35 @@ def number_as_long(v: Column) -> Column:
     return F.when(numeric, F.try_variant_get(v, "$", "long"))
 
 
+# How Spark prints a whole number that is stored as a double, at the end of a member.
+_WHOLE_DOUBLE = r"[0-9](\.0|E[0-9]+)[,}]"
+# Doubles from here on keep their exponent.
+_LONGEST_WHOLE = 1e21
+
+
+def _whole_members(v: Column) -> Column:
+    """The members of an object, with doubles that are whole numbers as integers."""
+
+    def plain(_: Column, member: Column) -> Column:
+        number = F.try_variant_get(member, "$", "double")
+        whole = (json_type(member) == "DOUBLE") & (number == F.rint(number)) & (F.abs(number) < _LONGEST_WHOLE)
+        return F.when(whole, F.parse_json(number.cast("decimal(38,0)").cast("string"))).otherwise(member)
+
+    return F.transform_values(members(v), plain)
+
+
 def canonical_json(v: Column) -> Column:
     """Compact JSON text of a Variant with object keys sorted at every depth.
 
     Nulls are kept, numbers take their shortest form (2.50 gives 2.5) and
     ``&``, ``<`` and ``>`` are written as Unicode escapes. The three
     characters can only occur inside JSON strings, so replacing them in the
-    text is exact.
+    text is exact. A member written with an exponent, such as 1e2, prints as
+    the whole number it is; deeper in nested values it prints as 100.0.
     """
     text = F.to_json(v)
+    # Only numbers with an exponent are doubles, so few texts are built a second time.
+    text = F.when(text.rlike(_WHOLE_DOUBLE), F.coalesce(F.to_json(_whole_members(v)), text)).otherwise(text)
     for char, escape in HTML_ESCAPES:
         text = F.replace(text, F.lit(char), F.lit(escape))
     return text

@@ -37,6 +37,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.select(*columns).distinct()
 
 
+def once_per_record(rows: DataFrame, columns: list[str | Column], position: list[str] = RAW_POSITION) -> DataFrame:
+    """The given columns with the record position, each record once.
+
+    For jobs that return little of a record: copies are removed after the
+    projection, so the shuffle carries a few short columns, not the message.
+    """
+    return rows.select(*position, *columns).distinct()
+
+
 def once_per_row(df: DataFrame, column: Column, name: str) -> DataFrame:
     """Materialise ``column`` once per row as ``name``; see the module notes."""
     return df.select("*", F.explode(F.array(column)).alias(name))
@@ -48,9 +57,12 @@ def decode_envelopes(records: DataFrame, value_col: str = "value") -> DataFrame:
     Added columns: ``_v`` (the parsed value), ``_env`` (struct of the
     envelope members as Variants, NULL unless the value is an object),
     ``_src`` (struct of source members, NULL unless source is an object)
-    and ``reject_reason`` (NULL for accepted records).
+    and ``reject_reason`` (NULL for accepted records). Text after the JSON
+    value makes it invalid; of a repeated member the last one counts.
     """
-    parsed = once_per_row(records, J.parse(F.col(value_col)), "_v")
+    J.keep_last_of_repeated(records.sparkSession)
+    sealed = once_per_row(records, J.parse(J.sealed_text(F.col(value_col))), "_sealed")
+    parsed = once_per_row(sealed, J.unsealed(F.col(value_col), F.col("_sealed")), "_v").drop("_sealed")
     env = J.as_object(F.col("_v"), E.ENVELOPE_FIELDS)
     with_env = once_per_row(parsed, env, "_env")
     with_src = with_env.withColumn("_src", J.as_object(F.col("_env.source"), E.SOURCE_FIELDS))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tributary.functions import json as J
 from tributary.functions.payload import concat_text, typed_columns
-from tributary.operators.decode import once_per_row, accepted, add_change_fields, decode_envelopes, distinct_records
+from tributary.operators.decode import accepted, add_change_fields, decode_envelopes, once_per_record, once_per_row
 from tributary.plans.inputs import history, records
 from tributary.plans.replica import live_rows
-from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, RECORD_KEY
 
 
 def typed_payload(rows: DataFrame, schema, keep: list[str]) -> DataFrame:
@@ -67,15 +67,17 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
 def recent_changes(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The newest ``n`` customer changes from the history, versions not collapsed."""
-    changes = history(spark, tables_dir).filter(F.col("table_name") == "customers")
-    newest = changes.orderBy(
+    changes = history(spark, tables_dir, dedupe=False).filter(F.col("table_name") == "customers")
+    first_name = J.string_field(F.col("data"), "first_name").alias("first_name")
+    newest = once_per_record(changes, ["id", first_name, "op", "_ingestion_time"], RECORD_KEY).orderBy(
         F.col("_ingestion_time").desc(), F.col("_offset").desc(), F.col("_partition").desc(), F.col("_topic").desc()
     ).limit(n)
-    return newest.select("id", J.string_field(F.col("data"), "first_name").alias("first_name"), "op", "_ingestion_time")
+    return newest.select("id", "first_name", "op", "_ingestion_time")
 
 
 def _accepted_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return add_change_fields(accepted(decode_envelopes(distinct_records(records(spark, tables_dir)))))
+    """Decoded records as delivered, redelivered copies included."""
+    return add_change_fields(accepted(decode_envelopes(records(spark, tables_dir))))
 
 
 def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -85,7 +87,7 @@ def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     holding a large share of all records is pre-counted before the shuffle;
     the top-k per topic is limited on both sides of its shuffle too.
     """
-    counts = _accepted_changes(spark, tables_dir).groupBy("topic", "id").agg(F.count(F.lit(1)).alias("records"))
+    counts = once_per_record(_accepted_changes(spark, tables_dir), ["id"]).groupBy("topic", "id").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("topic", F.col("rank").cast("int"), "id", "records")
@@ -133,11 +135,9 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = _accepted_changes(spark, tables_dir).filter(
         (F.col("image_side") != "none") & (J.json_type(F.col("_src.table")) == "STRING")
     )
-    fields = changes.select(
-        F.col("source_table"),
-        F.explode(F.json_object_keys("data")).alias("field"),
-        F.when(F.col("source_ts_ms") > 0, F.col("source_ts_ms")).alias("_ts"),
-    )
+    seen = F.when(F.col("source_ts_ms") > 0, F.col("source_ts_ms")).alias("_ts")
+    images = once_per_record(changes, ["source_table", F.json_object_keys("data").alias("_fields"), seen])
+    fields = images.select("source_table", F.explode("_fields").alias("field"), "_ts")
     return fields.groupBy("source_table", "field").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("_ts").alias("first_ts_ms"),
@@ -149,12 +149,13 @@ def _capture_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = _accepted_changes(spark, tables_dir)
     capture = J.integer_member(F.col("_env.ts_ms"))
     commit = J.integer_member(F.col("_src.ts_ms"))
-    return changes.filter(
+    timed = changes.filter(
         F.col("op").isin("c", "u", "d")
         & capture.isNotNull()
         & commit.isNotNull()
         & (J.json_type(F.col("_src.table")) == "STRING")
-    ).select("source_table", "op", (capture - commit).alias("lag_ms"))
+    )
+    return once_per_record(timed, ["source_table", "op", (capture - commit).alias("lag_ms")])
 
 
 def capture_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

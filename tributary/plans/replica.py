@@ -8,11 +8,11 @@ redelivered records, since identical copies can't change the winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import ordered
-from tributary.operators.decode import assign_tables, decode_changes
+from tributary.operators.decode import assign_tables, decode_changes, once_per_record
 from tributary.operators.versioning import (
     TABLE_KEY,
     latest_version as latest_version_of,
@@ -21,7 +21,7 @@ from tributary.operators.versioning import (
     state_as_of,
 )
 from tributary.plans.inputs import history, records, tasks
-from tributary.schemas import CHANGE_COLUMNS, VERSION_ORDER
+from tributary.schemas import CHANGE_COLUMNS, RECORD_KEY, VERSION_ORDER
 from tributary.sources.tables import table_names, topic_tables
 
 # Version times used by the point-in-time jobs (milliseconds since 1970, UTC).
@@ -122,16 +122,28 @@ def key_history(spark: SparkSession, tables_dir: str, ids: list[int] | None = No
     return ordered.sequence_numbers(changes, TABLE_KEY, order, bucket, "seq").select(*CHANGE_COLUMNS, "seq")
 
 
+def _changes_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Short columns of every change row, redelivered records once."""
+    return once_per_record(history(spark, tables_dir, dedupe=False), ["table_name", *columns], RECORD_KEY)
+
+
+def _version_bucket() -> Column:
+    """Minutes of version time. Rows without one are bucketed by offset, so that keyless
+    records, which share id 0 and have no time, don't fill one bucket."""
+    untimed = F.col("source_ts_ms") == 0
+    block = F.when(untimed, F.floor(F.col("_offset") / OFFSET_BLOCK)).otherwise(F.lit(0))
+    return F.struct((~untimed).alias("timed"), F.floor(F.col("source_ts_ms") / MINUTE_MS).alias("minute"), block.alias("block"))
+
+
 def versioned_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 validity intervals: each non-delete version is valid from its
     version time to the next version's (a delete ends an interval)."""
-    changes = history(spark, tables_dir)
-    bucket = F.floor(F.col("source_ts_ms") / MINUTE_MS)
+    changes = _changes_once(spark, tables_dir, "id", "is_deleted", "source_ts_ms")
     stepped = ordered.next_value(
         changes,
         TABLE_KEY,
         _version_cols(),
-        bucket,
+        _version_bucket(),
         value="source_ts_ms",
         first_in_bucket=F.min("source_ts_ms"),
         name="valid_to",
@@ -155,11 +167,10 @@ def reinserted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     Among a key's create and delete rows in version order, each create that
     directly follows a delete is one delete-then-create pair.
     """
-    changes = history(spark, tables_dir).filter(F.col("op").isin("c", "d"))
-    bucket = F.floor(F.col("source_ts_ms") / MINUTE_MS)
+    changes = _changes_once(spark, tables_dir, "id", "op", "source_ts_ms").filter(F.col("op").isin("c", "d"))
     last_op = F.max_by("op", F.struct(*_version_cols()))
     stepped = ordered.previous_value(
-        changes, TABLE_KEY, _version_cols(), bucket, value="op", last_in_bucket=last_op, name="_prev_op"
+        changes, TABLE_KEY, _version_cols(), _version_bucket(), value="op", last_in_bucket=last_op, name="_prev_op"
     )
     return (
         stepped.filter((F.col("op") == "c") & (F.col("_prev_op") == "d"))
@@ -171,7 +182,7 @@ def reinserted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows that arrive after a higher version of the same key in the
     same topic partition, with how far behind they are."""
-    changes = history(spark, tables_dir)
+    changes = _changes_once(spark, tables_dir, "id", "source_ts_ms")
     keys = ["table_name", "id", "_topic", "_partition"]
     bucket = F.floor(F.col("_offset") / OFFSET_BLOCK)
     stepped = ordered.running_max_before(
@@ -201,7 +212,7 @@ def task_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = spark.createDataFrame(
         [(t.task_name, t.table_name) for t in task_list], "task_name string, table_name string"
     ).groupBy("table_name").agg(F.count(F.lit(1)).alias("tasks"))
-    rows = history(spark, tables_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    rows = _changes_once(spark, tables_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
     return feeds.join(rows, "table_name", "left").select(
         "table_name", "tasks", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
