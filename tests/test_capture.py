@@ -1,10 +1,17 @@
 """Capture and table changes checked by exact round trips on the small tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import mutations as M
+from tributary.operators.capture import snapshot_events
+from tributary.operators.decode import normalize_changes
+from tributary.operators.versioning import live_rows
 from tributary.plans import capture, source_changes
 from tributary.plans.inputs import customers_a, customers_b
+from tributary.plans.reads import typed_payload
+from tributary.schemas import CUSTOMER_SCHEMA
+from tributary.sources.topics import read_log
 
 
 def _same(a, b):
@@ -29,17 +36,25 @@ def test_diff_has_one_event_per_changed_key(spark, small):
     assert events.filter(F.col("op") == "d").filter(F.col("after_json").isNotNull()).count() == 0
 
 
-def test_mutations_emit_one_event_per_changed_row(spark, small):
-    a = customers_a(spark, small)
-    inserted = source_changes.insert_rows(spark, small).join(a, "id", "left_anti")
-    assert source_changes.insert_events(spark, small).count() == inserted.count()
-    updated = source_changes.update_rows(spark, small)
-    changed = updated.join(a, [updated[c].eqNullSafe(a[c]) for c in a.columns], "left_anti").count()
-    assert source_changes.update_events(spark, small).count() == changed
-    survivors = source_changes.delete_rows(spark, small).count()
-    deleted = source_changes.deleted_row_count(spark, small).first()["deleted"]
-    assert deleted == a.count() - survivors
-    assert source_changes.delete_rows(spark, small).filter((F.col("id") % 10 == 2) & (F.col("id") > 100)).count() == 0
+@pytest.mark.parametrize(("change", "op"), [("insert_rows", "c"), ("update_rows", "u"), ("delete_rows", "d")])
+def test_replaying_the_events_of_a_change_gives_the_new_table(spark, small, tmp_path, caplog, change, op):
+    a, topic_log = customers_a(spark, small), str(tmp_path / "topics")
+    capture.publish_events(snapshot_events(a, "customers", capture.SNAPSHOT_TS_MS), topic_log, "customers")
+    with caplog.at_level("INFO"):
+        table = getattr(source_changes, change)(spark, small, topic_log)
+    changes = normalize_changes(read_log(spark, topic_log), {"customers": ["customers"]})
+    replayed = typed_payload(live_rows(changes), CUSTOMER_SCHEMA, ["id"])
+    assert _same(replayed.select(*table.columns), table)
+
+    events = changes.filter("op <> 'r'")
+    before, after = a.select(*table.columns), table
+    touched = before.exceptAll(after).select("id").union(after.exceptAll(before).select("id")).distinct()
+    assert touched.count() > 0
+    assert _same(events.select("id"), touched)
+    assert {r["op"] for r in events.select("op").distinct().collect()} == {op}
+    if op == "d":
+        assert touched.filter("id % 10 <> 2 or id <= 100").count() == 0
+        assert f"deleted {touched.count()} customers" in caplog.text
 
 
 def test_constraint_check_lists_every_broken_rule(spark):

@@ -118,7 +118,8 @@ def delete_rows(table: DataFrame, keys: Column, guard: Column, topic: str, ts_ms
 
 def check_constraints(table: DataFrame, table_name: str, rules: "ConstraintRules") -> DataFrame:
     """Rows that break the table's rules: (table_name, id, rule), one row per
-    broken rule. Every row of a duplicate group is listed.
+    broken rule. Every row of a duplicate group is listed. The rules on single
+    rows are tested in one pass; a unique column takes a pass and a shuffle.
 
     Lengths count characters, not bytes. Uniqueness may use a collation
     (for example case-, accent- and trailing-blank-insensitive), in which
@@ -126,23 +127,16 @@ def check_constraints(table: DataFrame, table_name: str, rules: "ConstraintRules
     a hash aggregate on the (collated) value followed by a semi join back
     to the table, so it never gathers a group in one task.
     """
-    checks = []
-    for c in rules.not_null:
-        checks.append(table.filter(F.col(c).isNull()).select("id", F.lit(f"{c}_not_null").alias("rule")))
-    for c, limit in rules.max_length.items():
-        checks.append(table.filter(F.char_length(c) > limit).select("id", F.lit(f"{c}_length").alias("rule")))
-    for c, (low, high) in rules.ranges.items():
-        checks.append(
-            table.filter((F.col(c) < F.lit(low)) | (F.col(c) > F.lit(high))).select("id", F.lit(f"{c}_range").alias("rule"))
-        )
+    broken = {f"{c}_not_null": F.col(c).isNull() for c in rules.not_null}
+    broken |= {f"{c}_length": F.char_length(c) > limit for c, limit in rules.max_length.items()}
+    broken |= {f"{c}_range": (F.col(c) < F.lit(low)) | (F.col(c) > F.lit(high)) for c, (low, high) in rules.ranges.items()}
+    names = F.array(*[F.when(test, F.lit(rule)) for rule, test in broken.items()]).cast("array<string>")
+    out = table.select("id", F.explode(F.array_compact(names)).alias("rule"))
     for c, collation in rules.unique.items():
         value = F.col(c) if collation is None else F.collate(F.col(c), collation)
         keyed = table.filter(F.col(c).isNotNull()).select("id", value.alias("_value"))
         dupes = keyed.groupBy("_value").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_value")
-        checks.append(keyed.join(dupes, "_value", "left_semi").select("id", F.lit(f"{c}_unique").alias("rule")))
-    out = checks[0]
-    for more in checks[1:]:
-        out = out.unionByName(more)
+        out = out.unionByName(keyed.join(dupes, "_value", "left_semi").select("id", F.lit(f"{c}_unique").alias("rule")))
     return out.select(F.lit(table_name).alias("table_name"), "id", "rule").distinct()
 
 

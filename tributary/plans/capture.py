@@ -66,7 +66,7 @@ def _events_as_published(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-def _publish(events: DataFrame, log_dir: str, table: str) -> None:
+def publish_events(events: DataFrame, log_dir: str, table: str) -> None:
     """Publish events in version order, then key order."""
     messages = C.encode_messages(events, SOURCE_DATABASE, table, keep=("id", "ts_ms"))
     topics.publish(
@@ -89,7 +89,7 @@ def initial_snapshot_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_dir = new_run_dir(spark, "snapshot-topics")
     for name in ("customers", "products"):
         events = C.snapshot_events(_source_a(spark, tables_dir, name), _routed(name), SNAPSHOT_TS_MS)
-        _publish(events, log_dir, name)
+        publish_events(events, log_dir, name)
     return _events_as_published(spark, log_dir)
 
 
@@ -105,7 +105,7 @@ def change_capture_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_dir = new_run_dir(spark, "diff-topics")
     for name in ("customers", "products"):
         events = C.diff_events(_source_a(spark, tables_dir, name), _source_b(spark, tables_dir, name), _routed(name), CUT_TS_MS)
-        _publish(events, log_dir, name)
+        publish_events(events, log_dir, name)
     return _events_as_published(spark, log_dir)
 
 
@@ -114,10 +114,10 @@ def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     records on the topics afterwards."""
     log_dir = new_run_dir(spark, "published-topics")
     for name in ("customers", "products"):
-        _publish(C.snapshot_events(_source_a(spark, tables_dir, name), _routed(name), SNAPSHOT_TS_MS), log_dir, name)
+        publish_events(C.snapshot_events(_source_a(spark, tables_dir, name), _routed(name), SNAPSHOT_TS_MS), log_dir, name)
     for name in ("customers", "products"):
         events = C.diff_events(_source_a(spark, tables_dir, name), _source_b(spark, tables_dir, name), _routed(name), CUT_TS_MS)
-        _publish(events, log_dir, name)
+        publish_events(events, log_dir, name)
     member = J.as_object(J.parse(F.col("value")), ["op"])
     return topics.read_log(spark, log_dir).select(
         "topic", "partition", "offset", F.get_json_object("key", "$.id").cast("long").alias("id"),
@@ -138,8 +138,8 @@ def capture_replicate_round_trip(spark: SparkSession, tables_dir: str) -> DataFr
     log_dir = new_run_dir(spark, "round-trip-topics")
     a = _source_a(spark, tables_dir, "customers")
     b = _source_b(spark, tables_dir, "customers")
-    _publish(C.snapshot_events(a, "customers", SNAPSHOT_TS_MS), log_dir, "customers")
-    _publish(C.diff_events(a, b, "customers", CUT_TS_MS), log_dir, "customers")
+    publish_events(C.snapshot_events(a, "customers", SNAPSHOT_TS_MS), log_dir, "customers")
+    publish_events(C.diff_events(a, b, "customers", CUT_TS_MS), log_dir, "customers")
     changes = normalize_changes(topics.read_log(spark, log_dir), {"customers": ["customers"]})
     return typed_payload(live_rows(changes), CUSTOMER_SCHEMA, ["id"])
 

@@ -1,22 +1,28 @@
 """Jobs that change the source tables the way the load generator does.
 
 Inserts, updates and deletes run as set-based plans over a whole table
-version and also return the change events they imply. Constraint checks
-list every violating row instead of failing on the first one.
+version, publish the change events they imply to a topic log, and return the
+new version. The log is a new folder below the session's shared folder unless
+the caller names one. Constraint checks list every violating row instead of
+failing on the first one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import mutations as M
+from tributary.plans.capture import CUT_TS_MS, publish_events
 from tributary.plans.inputs import customers_a, customers_b, products_b
+from tributary.session import new_run_dir
+
+log = logging.getLogger(__name__)
 
 CUT_TIME = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
-CUT_TS_MS = 1772928000000
 ID_GAP = 1000
 
 # Rules of the source DDL: not-null columns, character limits, the decimal
@@ -35,55 +41,39 @@ PRODUCT_RULES = M.ConstraintRules(
 )
 
 
-def _insertion(spark: SparkSession, tables_dir: str) -> M.Mutation:
+def insert_rows(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Customers at A plus B's new customers under fresh auto-increment ids; publishes
+    one create event per inserted row."""
     a = customers_a(spark, tables_dir)
     b = customers_b(spark, tables_dir)
     new_rows = b.join(a.select("id"), "id", "left_anti").select("id", "first_name", "last_name", "email")
     next_id = a.agg(F.max("id")).first()[0] + ID_GAP
-    return M.insert_rows(a, new_rows, "id", next_id, CUT_TIME, "customers", CUT_TS_MS)
-
-
-def insert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers at A plus B's new customers under fresh auto-increment ids."""
-    return _insertion(spark, tables_dir).table
-
+    insertion = M.insert_rows(a, new_rows, "id", next_id, CUT_TIME, "customers", CUT_TS_MS)
+    publish_events(insertion.events, log_dir or new_run_dir(spark, "insert-topics"), "customers")
+    return insertion.table
 
-def insert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The create events of :func:`insert_rows`."""
-    return _insertion(spark, tables_dir).events
 
-
-def _update(spark: SparkSession, tables_dir: str) -> M.Mutation:
+def update_rows(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Customers at A after the e-mail and first-name update rules; publishes one update
+    event per changed row."""
     a = customers_a(spark, tables_dir)
     rules = {
         "email": ((F.col("id") % 10) == 1, F.concat(F.lit("updated_"), F.col("email"))),
         "first_name": ((F.col("id") % 10) == 3, F.concat(F.col("first_name"), F.lit("-MOD"))),
     }
-    return M.update_rows(a, rules, CUT_TIME, "customers", CUT_TS_MS)
-
-
-def update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers at A after the e-mail and first-name update rules."""
-    return _update(spark, tables_dir).table
+    update = M.update_rows(a, rules, CUT_TIME, "customers", CUT_TS_MS)
+    publish_events(update.events, log_dir or new_run_dir(spark, "update-topics"), "customers")
+    return update.table
 
 
-def update_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _update(spark, tables_dir).events
-
-
-def _deletion(spark: SparkSession, tables_dir: str) -> M.Deletion:
+def delete_rows(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Customers at A that survive deleting ids ending in 2 above 100; publishes one delete
+    event per deleted row and logs their number."""
     a = customers_a(spark, tables_dir)
-    return M.delete_rows(a, (F.col("id") % 10) == 2, F.col("id") > 100, "customers", CUT_TS_MS)
-
-
-def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers at A that survive deleting ids ending in 2 above 100."""
-    return _deletion(spark, tables_dir).table.select("id", "first_name", "email")
-
-
-def deleted_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many rows :func:`delete_rows` deleted, as one row."""
-    return _deletion(spark, tables_dir).deleted.agg(F.count(F.lit(1)).alias("deleted"))
+    deletion = M.delete_rows(a, (F.col("id") % 10) == 2, F.col("id") > 100, "customers", CUT_TS_MS)
+    publish_events(deletion.events, log_dir or new_run_dir(spark, "delete-topics"), "customers")
+    log.info("deleted %d customers", deletion.deleted.count())
+    return deletion.table.select("id", "first_name", "email")
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
