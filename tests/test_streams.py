@@ -17,8 +17,8 @@ def test_state_stream_equals_latest_version_across_compactions(spark, small):
     assert _rows(got) == _rows(replica.latest_version(spark, small))
 
 
-def test_rate_stream_counts_each_record_once(spark, small):
-    got = streams.change_rate_per_minute(spark, small, files_per_trigger=1)
+def test_change_rates_count_each_streamed_record_once(spark, small):
+    got = streams.change_rate_per_minute(spark, small)
     changes = history(spark, small).filter(F.col("source_ts_ms") > 0)
     want = changes.groupBy(
         "table_name", "op", F.window(F.timestamp_millis("source_ts_ms"), "1 minute").start.alias("window_start")

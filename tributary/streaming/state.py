@@ -1,8 +1,7 @@
-"""Streaming current state and per-minute change counts.
+"""Streaming current state.
 
-**Current state.** Each micro-batch of decoded change rows is collapsed to
-its own latest row per key and written as a delta named by the epoch id;
-every few epochs the newest base version and the deltas since are folded
+Each micro-batch of decoded change rows is collapsed to its own latest row
+per key and written as a delta named by the epoch id; every few epochs the newest base version and the deltas since are folded
 into a new base version. Readers take the latest row per key over the
 newest base plus the later deltas. The latest-version collapse gives the
 same answer however its input is split, so the result equals the latest
@@ -11,18 +10,11 @@ micro-batch costs as much as its own rows, not the whole state. A retried
 epoch finds its delta complete and reuses it; after a restart the query
 resumes from its checkpoint. There is no watermark: a late record is still
 compared by version, so nothing is dropped as too late.
-
-**Change counts.** Records are de-duplicated by position, then counted per
-table, operation and one-minute window of version time. The aggregation
-has no watermark, so late records still count; its state holds one entry
-per (table, operation, minute). Each trigger's updated counts are appended
-with their epoch; the current count of a window is the one from its latest
-epoch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -142,40 +134,3 @@ def read_state(spark: SparkSession, state_base: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], CHANGE_SCHEMA)
     return latest_version(_union(parts))
-
-
-def rate_counts(raw: DataFrame, topic_tables: dict[str, list[str]]) -> DataFrame:
-    """Streaming counts of change rows per table, operation and minute of version time."""
-    positioned = raw.filter(F.col("topic").isin(sorted(topic_tables))).dropDuplicates(["topic", "partition", "offset"])
-    changes = change_row_stream(positioned, topic_tables).filter(F.col("source_ts_ms") > 0)
-    return changes.groupBy(
-        "table_name", "op", F.window(F.timestamp_millis("source_ts_ms"), "1 minute").alias("_window")
-    ).agg(F.count(F.lit(1)).alias("changes"))
-
-
-def start_rate_stream(counts: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Append each trigger's updated window counts, tagged with the epoch."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.select(
-                "table_name",
-                "op",
-                F.col("_window.start").alias("window_start"),
-                "changes",
-            )
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/epoch={epoch_id}")
-        )
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
-def read_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current count of every window: its row from the latest epoch."""
-    rows = spark.read.parquet(out_dir)
-    w = Window.partitionBy("table_name", "op", "window_start").orderBy(F.col("epoch").desc())
-    latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return latest.select("table_name", "op", "window_start", F.col("changes").cast("bigint"))
