@@ -15,11 +15,12 @@ from tributary.functions import json as J
 from tributary.functions.payload import concat_text as concat_cols, round_half_away
 from tributary.operators import capture as C
 from tributary.operators.decode import normalize_changes
-from tributary.operators.versioning import latest_version, live_rows
+from tributary.operators.versioning import latest_version, live_rows, merge_snapshot
 from tributary.plans.inputs import customers_b, history, products_b, records
 from tributary.plans.reads import typed_payload
 from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tributary.session import new_run_dir
+from tributary.sinks.versions import stored_changes
 from tributary.sources import topics
 from tributary.sources.tables import read_source_version, table_path
 
@@ -204,7 +205,8 @@ def resnapshot_merge(spark: SparkSession, tables_dir: str, after_ms: int = 17726
     changes = history(spark, tables_dir, dedupe=False).filter(F.col("table_name") == "products")
     snap = changes.filter((F.col("op") == "r") & (F.col("source_ts_ms") > F.lit(after_ms)))
     start = snap.groupBy("table_name").agg(F.min("source_ts_ms").alias("_snapshot_start"))
-    stored = changes.join(start, "table_name", "left").filter(
+    # One row: the time at which the re-snapshot of products starts.
+    stored = changes.join(F.broadcast(start), "table_name", "left").filter(
         F.col("_snapshot_start").isNull() | (F.col("source_ts_ms") < F.col("_snapshot_start"))
     ).drop("_snapshot_start")
     merged = latest_version(stored.unionByName(snap))
@@ -218,9 +220,9 @@ def resnapshot_recovery(spark: SparkSession, tables_dir: str, prune: bool = True
     live in state but missing from the snapshot, whose stored version is
     older than the snapshot, gets a delete row at the snapshot time.
     """
-    from tributary.operators.versioning import merge_snapshot
-
-    state = latest_version(history(spark, tables_dir, dedupe=False).filter(F.col("table_name") == "products"))
+    changes = history(spark, tables_dir, dedupe=False).filter(F.col("table_name") == "products")
+    # The merge reads the state several times; stored, its messages are decoded once.
+    state = stored_changes(latest_version(changes), new_run_dir(spark, "recovered-state"))
     snapshot = _source_b(spark, tables_dir, "products")
     merged = merge_snapshot(state, snapshot, "products", CUT_TS_MS, prune=prune)
     return merged.select("id", "op", "is_deleted", "source_ts_ms", "data")

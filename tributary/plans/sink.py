@@ -190,10 +190,13 @@ def fold_batches(changes: DataFrame, batch_of: Column, base: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the changes recorded from 2026-03-05 into the state before it."""
-    changes = history(spark, tables_dir)
+    changes = history(spark, tables_dir, dedupe=False)
     split = F.timestamp_millis(F.lit(SPLIT_TIME_MS))
-    state = latest_version(changes.filter(F.col("_ingestion_time") < split))
-    return upsert(state, changes.filter(F.col("_ingestion_time") >= split))
+    base = new_run_dir(spark, "upsert")
+    # The upsert reads both sides several times; stored, each message is decoded once.
+    state = V.stored_changes(latest_version(changes.filter(F.col("_ingestion_time") < split)), f"{base}/state")
+    batch = V.stored_changes(changes.filter(F.col("_ingestion_time") >= split), f"{base}/batch")
+    return upsert(state, batch)
 
 
 def replica_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.schemas import CHANGE_SCHEMA
+
 
 def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/v{version:012d}"
@@ -78,6 +80,12 @@ def publish(
     return path
 
 
+def stored_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Write change rows to the new folder ``path`` and read them back."""
+    changes.write.parquet(path)
+    return changes.sparkSession.read.schema(CHANGE_SCHEMA).parquet(path)
+
+
 def latest_complete(spark: SparkSession, base: str) -> int | None:
     versions = complete_versions(spark, base)
     return versions[-1] if versions else None
