@@ -106,6 +106,12 @@ def test_licenses(spark):
     assert [(d.start, d.end) for d in next(r for r in found if r.doc_id == 1).detections] == [(0, 8)]
 
 
+def test_license_grants_without_the_word_license(spark):
+    texts = [(1, "This tool is released under the GPL."), (2, "Distributed under Apache 2.0"), (3, "an apache under a tree")]
+    found = license_rules.detect(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: {d.label for d in r.detections} for r in found} == {1: {"gpl"}, 2: {"apache"}, 3: set()}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")

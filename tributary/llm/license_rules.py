@@ -1,7 +1,7 @@
 """License detection with ordered signature rules, in DataFrame expressions only.
 
 A rule is a pattern over normalised words with a label, a keyword and a priority. A
-document is tested only against rules whose keyword it holds. Detections overlap (the
+document is tested only against rules whose keyword and cue it holds. Detections overlap (the
 name of a license stands inside its grant sentence), so one that lies inside another of
 the same or a higher priority is suppressed. Everything happens within the document's
 own row: there is no shuffle, no join and no code outside the JVM.
@@ -24,6 +24,7 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 class Rule:
     label: str
     keyword: str  # a word that every match holds
+    cue: str  # a piece of text that every match holds, with a blank before each word
     pattern: str  # over lower-case words with one blank between them
     priority: int  # 1: grant or licence text, 2: full name or identifier, 3: mention
     confidence: float
@@ -72,14 +73,14 @@ FAMILIES = [
     ("proprietary", "proprietary", "(?:a |our )?proprietary", "proprietary and confidential"),
 ]
 _VERSION = "(?: v(?:ersion)? ?[0-9]+(?: [0-9]+)?| [0-9]+ [0-9]+)?"
-#: How a license is stated: (pattern around the name {n} or identifier {i}, priority, confidence).
+#: How a license is stated: (cue, pattern around the name {n} or identifier {i}, priority, confidence).
 FORMS = [
-    ("(?:re)?(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?{n}(?: licen[cs]e)?%s" % _VERSION, 1, 0.95),
-    ("(?:subject to|governed by|covered by|under) (?:the terms of )?{n} licen[cs]e%s" % _VERSION, 1, 0.9),
-    ("spdx licen[cs]e identifier (?:{i})", 1, 1.0),
-    ("licen[cs]e (?:is )?(?:{i})", 2, 0.7),
-    ("{n}%s licen[cs]e%s" % (_VERSION, _VERSION), 2, 0.8),
-    ("(?:{i}) licen[cs]ed", 2, 0.8),
+    (" under ", "(?:re)?(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?{n}(?: licen[cs]e)?%s" % _VERSION, 1, 0.95),
+    (" licen", "(?:subject to|governed by|covered by|under) (?:the terms of )?{n} licen[cs]e%s" % _VERSION, 1, 0.9),
+    (" licen", "spdx licen[cs]e identifier (?:{i})", 1, 1.0),
+    (" licen", "licen[cs]e (?:is )?(?:{i})", 2, 0.7),
+    (" licen", "{n}%s licen[cs]e%s" % (_VERSION, _VERSION), 2, 0.8),
+    (" licen", "(?:{i}) licen[cs]ed", 2, 0.8),
 ]
 #: Sentences of licence texts that name no license.
 TEXTS = [
@@ -95,11 +96,11 @@ TEXTS = [
 def signature_rules() -> list[Rule]:
     """Every form of stating each license, and the licence texts."""
     stated = [
-        Rule(label, keyword, form.format(n=name, i=identifier), priority, confidence)
+        Rule(label, keyword, cue, form.format(n=name, i=identifier), priority, confidence)
         for label, keyword, name, identifier in FAMILIES
-        for form, priority, confidence in FORMS
+        for cue, form, priority, confidence in FORMS
     ]
-    return stated + [Rule(*text) for text in TEXTS]
+    return stated + [Rule(label, keyword, f" {keyword}", *text) for label, keyword, *text in TEXTS]
 
 
 def normalised(text: Column) -> Column:
@@ -138,7 +139,7 @@ def detect(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: list
     keywords = sorted({r.keyword for r in rules})
     table = F.array(
         *[
-            F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence"))
+            F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(r.cue).alias("cue"), F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence"))
             for r in rules
         ]
     )
@@ -147,7 +148,7 @@ def detect(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: list
     held = F.array_distinct(F.regexp_extract_all(words, F.lit(f" ({'|'.join(keywords)})(?= |$)"), F.lit(1)))
     found = F.flatten(
         F.transform(
-            F.filter(table, lambda r: F.array_contains(F.col("_held"), r["keyword"])),
+            F.filter(table, lambda r: F.array_contains(F.col("_held"), r["keyword"]) & F.contains(words, r["cue"])),
             lambda r: F.transform(
                 _places(words, r["pattern"]),
                 lambda p: F.struct(p["start"], p["end"], r["label"].alias("label"), r["priority"].alias("priority"), r["confidence"].alias("confidence")),
@@ -155,10 +156,10 @@ def detect(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: list
         )
     )
     base = F.concat(*[_labelled(_places(words, phrase), label) for phrase, label in BASE_PHRASES.items()])
-    gate = reduce(or_, (F.contains(words, F.lit(k)) for k in ("licen", "copyright", "permi", "rights", "domain", "misrepresented", "redistribution")))
+    cued = reduce(or_, (F.contains(words, F.lit(cue)) for cue in sorted({r.cue for r in rules})))
     return (
         docs.select(key, normalised(F.coalesce(F.col(text), F.lit(""))).alias("_words"))
-        .withColumn("_held", F.when(gate, held).otherwise(F.array().cast("array<string>")))
+        .withColumn("_held", F.when(cued, held).otherwise(F.array().cast("array<string>")))
         .select(
             key,
             (F.length(words) - F.length(F.replace(words, F.lit(" ")))).cast("long").alias("n_words"),
