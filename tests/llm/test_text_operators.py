@@ -1,6 +1,7 @@
 """Corpus operators against plain versions, on small documents made up for the test."""
 
 import random
+from re import _parser as re_parser
 
 import brute_force
 import pytest
@@ -112,6 +113,38 @@ def test_license_grants_without_the_word_license(spark):
     assert {r.doc_id: {d.label for d in r.detections} for r in found} == {1: {"gpl"}, 2: {"apache"}, 3: set()}
 
 
+def _readings(pattern):
+    """All texts that a pattern of words, options and character sets can match; repeats count once."""
+    texts = [""]
+    for kind, value in pattern:
+        if kind is re_parser.LITERAL:
+            parts = [chr(value)]
+        elif kind is re_parser.IN:
+            parts = [chr(v if k is re_parser.LITERAL else v[0]) for k, v in value]
+        elif kind is re_parser.BRANCH:
+            parts = [t for branch in value[1] for t in _readings(branch)]
+        elif kind is re_parser.SUBPATTERN:
+            parts = _readings(value[-1])
+        else:
+            assert kind is re_parser.MAX_REPEAT
+            parts = [""] * (value[0] == 0) + _readings(value[2])
+        texts = [t + p for t in texts for p in parts]
+    return texts
+
+
+def test_every_license_rule_finds_its_own_sentences(spark):
+    samples = []
+    for rule in license_rules.signature_rules():
+        readings = _readings(re_parser.parse(rule.pattern))
+        assert all(f" {rule.keyword} " in f" {t} " and rule.cue in f" {t} " for t in readings), rule
+        samples.append((rule.label, max(readings, key=len)))
+    samples += [("ofl", "SIL Open Font License"), ("odbl", "Open Database License"), ("eupl", "European Union Public Licence")]
+    samples += [("lgpl", "GNU Library General Public License"), ("boost", "SPDX-License-Identifier: BSL-1.0")]
+    samples += [("psf", "SPDX-License-Identifier: PSF-2.0"), ("ms-pl", "SPDX-License-Identifier: MS-PL")]
+    found = license_rules.detect(spark.createDataFrame(samples, "doc_id string, text string").repartition(4))
+    assert found.where(~F.exists("detections", lambda d: d["label"] == F.col("doc_id"))).collect() == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -30,14 +30,15 @@ class Rule:
     confidence: float
 
 
-#: Licenses as (label, keyword, pattern of the name, pattern of the identifier).
+#: Licenses as (label, keyword, pattern of the name, pattern of the identifier); both patterns hold the keyword.
 FAMILIES = [
     ("mit", "mit", "(?:the )?(?:expat |x11 )?mit(?: expat)?", "mit"),
     ("apache", "apache", "(?:the )?apache(?: software)?", "apache(?: 2(?: 0)?)?"),
     ("gpl", "gpl", "(?:the )?(?:gnu )?gpl", "gpl(?: v?[123](?: 0)?)?(?: only| or later)?"),
     ("gpl", "public", "(?:the )?(?:gnu )?general public", "gnu general public"),
     ("lgpl", "lgpl", "(?:the )?(?:gnu )?lgpl", "lgpl(?: v?[23](?: [01])?)?(?: only| or later)?"),
-    ("lgpl", "lesser", "(?:the )?(?:gnu )?(?:lesser|library) general public", "gnu lesser general public"),
+    ("lgpl", "lesser", "(?:the )?(?:gnu )?lesser general public", "gnu lesser general public"),
+    ("lgpl", "library", "(?:the )?(?:gnu )?library general public", "gnu library general public"),
     ("agpl", "agpl", "(?:the )?(?:gnu )?agpl", "agpl(?: v?3(?: 0)?)?(?: only| or later)?"),
     ("agpl", "affero", "(?:the )?(?:gnu )?affero general public", "gnu affero general public"),
     ("bsd", "bsd", "(?:the )?(?:new |modified |simplified |revised |original )?(?:[0234] clause )?bsd", "bsd [0234] clause"),
@@ -49,17 +50,23 @@ FAMILIES = [
     ("isc", "isc", "(?:the )?isc", "isc"),
     ("zlib", "zlib", "(?:the )?zlib(?: libpng)?", "zlib"),
     ("artistic", "artistic", "(?:the )?(?:perl )?artistic", "artistic [12] 0"),
-    ("boost", "boost", "(?:the )?boost(?: software)?", "bsl 1 0|boost software"),
+    ("boost", "boost", "(?:the )?boost(?: software)?", "boost software"),
+    ("boost", "bsl", "(?:the )?bsl 1 0", "bsl 1 0"),
     ("unlicense", "unlicense", "(?:the )?unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "(?:the )?wtfpl", "wtfpl"),
-    ("eupl", "eupl", "(?:the )?(?:european union public|eupl)", "eupl 1 [012]"),
-    ("psf", "python", "(?:the )?python(?: software foundation)?", "psf 2 0|python 2 0"),
+    ("eupl", "eupl", "(?:the )?eupl", "eupl 1 [012]"),
+    ("eupl", "european", "(?:the )?european union public", "european union public"),
+    ("psf", "python", "(?:the )?python(?: software foundation)?", "python 2 0"),
+    ("psf", "psf", "(?:the )?psf", "psf 2 0"),
     ("php", "php", "(?:the )?php", "php 3 0[01]?"),
     ("ruby", "ruby", "(?:the )?ruby", "ruby"),
     ("openssl", "openssl", "(?:the )?openssl", "openssl"),
-    ("ofl", "ofl", "(?:the )?(?:sil )?(?:open font|ofl)", "ofl 1 [01]"),
-    ("odbl", "odbl", "(?:the )?(?:open database|odbl)", "odbl 1 0"),
-    ("ms-pl", "microsoft", "(?:the )?microsoft (?:public|reciprocal)", "ms (?:pl|rl)"),
+    ("ofl", "ofl", "(?:the )?(?:sil )?ofl", "ofl 1 [01]"),
+    ("ofl", "font", "(?:the )?(?:sil )?open font", "open font"),
+    ("odbl", "odbl", "(?:the )?odbl", "odbl 1 0"),
+    ("odbl", "database", "(?:the )?open database", "open database"),
+    ("ms-pl", "microsoft", "(?:the )?microsoft (?:public|reciprocal)", "microsoft (?:public|reciprocal)"),
+    ("ms-pl", "ms", "(?:the )?ms (?:pl|rl)", "ms (?:pl|rl)"),
     ("cc-by", "cc", "(?:the )?cc by", "cc by(?: [1234] 0)?"),
     ("cc-by-sa", "cc", "(?:the )?cc by sa", "cc by sa(?: [1234] 0)?"),
     ("cc-by-nd", "cc", "(?:the )?cc by nd", "cc by nd(?: [1234] 0)?"),
