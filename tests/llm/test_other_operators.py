@@ -29,12 +29,21 @@ def test_mixture_stays_within_a_block_of_its_weights(spark):
     assert sorted(r.doc_id for r in mixed) == list(range(6000)) and {r["_number"] for r in mixed} == {"kept"}
     slots = {r.slot: r.source or "" for r in mixed}
     last = min(max(s for s, x in slots.items() if x == name) for name in weights)
-    parts = source_mixing.whole_parts(weights)
     seen = Counter()
     for slot in range(last):
         seen[slots[slot]] += 1
-        for name, part in parts.items():
-            assert abs(seen[name] - (slot + 1) * part / sum(parts.values())) < 1
+        for name, weight in weights.items():
+            assert abs(seen[name] - (slot + 1) * weight / sum(weights.values())) < 1
+
+
+def test_long_mixtures_of_many_sources_keep_to_their_weights():
+    weights = {f"s{i}": 1.0 + i % 3 / 7 for i in range(1500)} | {"large": 80.3}
+    slots = source_mixing.schedule(weights, {s: 900 if s == "large" else 15 for s in weights})
+    assert len({slot for placed in slots.values() for slot in placed}) == 900 + 1500 * 15
+    for source, placed in slots.items():
+        share = weights[source] / sum(weights.values())
+        # A source is furthest from its target just before and just after one of its blocks.
+        assert all(abs(n - slot * share) < 1 and abs(n + 1 - (slot + 1) * share) < 1 for n, slot in enumerate(placed))
 
 
 def test_audit_finds_exactly_the_damaged_records(spark):

@@ -6,52 +6,50 @@ slot (i + 1) / w, both rounded outwards. Taking, slot by slot, the released bloc
 with the earliest deadline keeps every source less than one block away from its
 target share at any point of the output.
 
-Weights are whole parts of ``FRAME`` slots, so the schedule repeats after each frame.
-Only one frame is computed, whatever the amount of data; the place of every block
-follows from its number by arithmetic, and blocks are placed by a join.
+Times are computed from the exact weights, so the deviation doesn't add up over a long
+output. The driver places the blocks one by one; it handles only their numbers,
+and rows find their block's slot by a join.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots of a frame; target weights are rounded to whole parts of it.
-FRAME = 1000
-
-
-def whole_parts(weights: Mapping[str, float], frame: int = FRAME) -> dict[str, int]:
-    """Parts of ``frame`` in proportion to the weights, at least 1 each (largest remainders)."""
-    frame = max(frame, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * (frame - len(weights)) for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in by_remainder[: frame - sum(parts.values())]:
-        parts[source] += 1
-    return parts
-
-
-def schedule(parts: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """One frame: ``(source, number of its block in the frame, slot)`` for each slot."""
-    frame = sum(parts.values())
-    waiting = [(0, source, 0) for source in sorted(parts)]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    placed = []
-    for slot in range(frame):
+#: Up to this many blocks, the table of their slots is sent to all tasks; a larger one is joined by a shuffle.
+SENT_BLOCKS = 2_000_000
+
+
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, array[int]]:
+    """The slots of each source's blocks, in order. ``blocks`` says how many it has."""
+    exact = {source: Fraction(weight) for source, weight in weights.items()}
+    total = sum(exact.values())
+    # Slots between two blocks of a source, as a fraction.
+    gaps = {source: (total / exact[source]).as_integer_ratio() for source, n in blocks.items() if n}
+    slots = {source: array("q") for source in blocks}
+    waiting = [(0, source) for source in sorted(gaps)]
+    ready: list[tuple[int, str]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * frame // parts[source])
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        placed.append((source, block, slot))
-        if block + 1 < parts[source]:
-            heapq.heappush(waiting, ((block + 1) * frame // parts[source], source, block + 1))
-    return placed
+            _, source = heapq.heappop(waiting)
+            over, under = gaps[source]
+            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * over // under), source))
+        _, source = heapq.heappop(ready)
+        slots[source].append(slot)
+        slot += 1
+        if len(slots[source]) < blocks[source]:
+            over, under = gaps[source]
+            heapq.heappush(waiting, (len(slots[source]) * over // under, source))
+    return slots
 
 
 def numbered(rows: DataFrame, group: Column, order: Column, bucket_rows: int = 50_000) -> DataFrame:
@@ -81,27 +79,24 @@ def mix(docs: DataFrame, weights: Mapping[str, float], source: str = "source", k
     Adds ``slot`` (the block's place in the output) and ``place`` (the row's place in
     its block); order by both to read the mixture. A null source counts as the empty
     name. Every source of the data needs a positive weight. No row is dropped or
-    repeated, and columns of these two names are replaced. When a source has run out, its slots stay empty and the others keep
-    their ratios, so the weights hold exactly up to the first source's end.
+    repeated, and columns of these two names are replaced. When a source has run out, slots
+    stay empty and the others keep to their own weights.
     """
-    parts = whole_parts(weights)
-    frame = sum(parts.values())
-    table = docs.sparkSession.createDataFrame(
-        [(s, parts[s], b, t) for s, b, t in schedule(parts)], "_name string, _parts int, _block int, _slot int"
-    )
-    whole = docs.select(F.struct("*").alias("_doc"), F.coalesce(F.col(source), F.lit("")).alias("_source"), F.col(key).alias("_key"))
+    name = F.coalesce(F.col(source), F.lit(""))
+    blocks = {r.s: -(-r["count"] // block_rows) for r in docs.groupBy(name.alias("s")).count().collect()}
+    slots = schedule(weights, blocks)
+    columns = [
+        pa.array([s for s, placed in slots.items() for _ in placed], pa.string()),
+        pa.array([n for placed in slots.values() for n in range(len(placed))], pa.int64()),
+        pa.array([slot for placed in slots.values() for slot in placed], pa.int64()),
+    ]
+    table = docs.sparkSession.createDataFrame(pa.table(columns, ["_source", "_n", "_slot"]))
+    whole = docs.select(F.struct("*").alias("_doc"), name.alias("_source"), F.col(key).alias("_key"))
     rows = numbered(whole, F.col("_source"), F.col("_key")).withColumn("_n", F.floor(F.col("_number") / block_rows))
-    sizes = table.select(F.col("_name").alias("_source"), "_parts").distinct()
-    slots = table.select(F.col("_name").alias("_source"), F.col("_block").alias("_at").cast("long"), "_slot")
-    # Both tables have at most one row for each slot of a frame.
-    placed = (
-        rows.join(F.broadcast(sizes), "_source")
-        .withColumn("_at", F.col("_n") % F.col("_parts"))
-        .join(F.broadcast(slots), ["_source", "_at"])
-    )
+    placed = rows.join(F.broadcast(table) if len(columns[0]) <= SENT_BLOCKS else table, ["_source", "_n"])
     return placed.select(
         *[F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("slot", "place")],
-        (F.floor(F.col("_n") / F.col("_parts")) * frame + F.col("_slot")).alias("slot"),
+        F.col("_slot").alias("slot"),
         (F.col("_number") % block_rows).cast("int").alias("place"),
     )
 
