@@ -87,6 +87,25 @@ def test_large_benchmarks_take_several_automata(docs, spark, monkeypatch):
     assert _by_id(decontamination.find_contamination(docs, benchmark)) == whole
 
 
+def test_cuts_do_not_depend_on_the_number_of_automata(spark, monkeypatch):
+    words = [f"v{i}" for i in range(400)]
+    # Items overlap, so passages of different automata do too.
+    items = [(i, " ".join(words[i * 9 : i * 9 + 14])) for i in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [" ".join(["own"] * n + words[at : at + 60] + ["end"] * 5) for n in (3, 9, 15, 80) for at in range(0, 300, 30)]
+    rows = [(i, t, "kept") for i, t in enumerate(texts)] + [(None, texts[31], "a"), (None, texts[5], "b"), (7, texts[32], "c"), (8, None, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string").repartition(3)
+
+    def results():
+        cleaned = decontamination.remove_contamination(docs, benchmark)
+        return sorted(map(repr, cleaned.collect()))
+
+    whole = results()
+    assert 4 < len(whole) < len(rows)
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 300)
+    assert results() == whole
+
+
 def test_licenses(spark):
     texts = [
         (1, "Licensed under the Apache License, Version 2.0."),

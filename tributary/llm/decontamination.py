@@ -10,12 +10,15 @@ of marked words is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.storage import stored
 from tributary.llm.words import NORMALISED_WORD, cut_words, normalised_words, text_blocks
 
 #: Words of one automaton. Larger benchmarks are split into several, each with a pass of its own.
@@ -144,44 +147,39 @@ def _automata(benchmark: DataFrame, id_col: str, text_col: str, window: int) ->
         yield SuffixAutomaton([(r.item, normalised_words((r.text or "").encode())) for r in rows], window)
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 10
-) -> DataFrame:
-    """Marked spans of every document.
+def _marked(docs: DataFrame, shared: Broadcast[SuffixAutomaton], text: str) -> DataFrame:
+    """All columns but the text, with ``n_words``, ``spans`` and ``items`` by one automaton."""
+    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    carried = [c for c in docs.columns if c != text]
 
-    Returns ``doc_id, n_words, spans array<struct<start, end>>`` (word positions,
-    disjoint, in order) and ``items array<string>`` (sorted, distinct). A null or
-    empty text has no words and no spans. An item without an id marks words but
-    isn't listed; an item without words matches nothing.
-    """
-    spark = docs.sparkSession
-    schema = f"`{doc_id}` {docs.schema[doc_id].dataType.simpleString()}, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
-    passes = []
-    for automaton in _automata(benchmark, item_id, text, window):
-        shared = spark.sparkContext.broadcast(automaton)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_blocks(batch, text):
+                words = [normalised_words(t) for t in texts]
+                found = [shared.value.matches(w) for w in words]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *[rows.column(c) for c in carried],
+                        pa.array(map(len, words), pa.int64()),
+                        pa.array([[{"start": a, "end": b} for a, b in spans] for spans, _ in found], spans_type),
+                        pa.array([sorted(i for i in items if i is not None) for _, items in found], pa.list_(pa.string())),
+                    ],
+                    [*carried, "n_words", "spans", "items"],
+                )
 
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows, texts in text_blocks(batch, text):
-                    words = [normalised_words(t) for t in texts]
-                    found = [shared.value.matches(w) for w in words]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            rows.column(doc_id),
-                            pa.array(map(len, words), pa.int64()),
-                            pa.array([[{"start": a, "end": b} for a, b in spans] for spans, _ in found], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                            pa.array([sorted(i for i in items if i is not None) for _, items in found], pa.list_(pa.string())),
-                        ],
-                        [doc_id, "n_words", "spans", "items"],
-                    )
-
-        passes.append(docs.select(doc_id, text).mapInArrow(scan, schema))
-    if len(passes) == 1:
-        return passes[0]
-    every = passes[0]
-    for more in passes[1:]:
-        every = every.unionByName(more)
-    merged = every.groupBy(doc_id).agg(
+    kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in carried)
+    return docs.mapInArrow(scan, f"{kept}n_words long, spans array<struct<start:int,end:int>>, items array<string>")
+
+
+def _marked_by_all(rows: DataFrame, automata: list[Broadcast[SuffixAutomaton]], text: str) -> DataFrame:
+    """As ``_marked``, with the marks of all automata on the same text.
+
+    ``rows`` have a key of their own in ``_row``. Each automaton has
+    tasks of its own, so that no task holds two.
+    """
+    every = reduce(DataFrame.unionByName, [_marked(rows, shared, text) for shared in automata])
+    merged = every.groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in rows.columns if c not in ("_row", text)],
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -189,6 +187,21 @@ def find_contamination(
     return merged.withColumn("spans", _merged_spans(F.col("spans")))
 
 
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 10
+) -> DataFrame:
+    """Marked spans of every document.
+
+    Returns ``doc_id, n_words, spans array<struct<start, end>>`` (word positions,
+    disjoint, in order) and ``items array<string>`` (sorted, distinct). A null or empty text has no words and no spans. An item without an
+    id marks words but isn't listed; an item without words matches nothing.
+    """
+    automata = [docs.sparkSession.sparkContext.broadcast(a) for a in _automata(benchmark, item_id, text, window)]
+    if len(automata) == 1:
+        return _marked(docs.select(doc_id, text), automata[0], text)
+    return _marked_by_all(docs.select(F.col(doc_id).alias("_row"), text), automata, text).withColumnRenamed("_row", doc_id)
+
+
 def _merged_spans(spans: Column) -> Column:
     """Join touching or overlapping spans of a sorted array."""
 
@@ -216,23 +229,39 @@ def remove_contamination(
     ``max_coverage`` of its words marked is dropped, since what would remain of it
     are fragments. Documents without a match, null and empty texts are kept unchanged.
     """
-    cleaned = docs
-    for automaton in _automata(benchmark, item_id, text, window):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    automata = [docs.sparkSession.sparkContext.broadcast(a) for a in _automata(benchmark, item_id, text, window)]
 
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    def cleaned(rows: pa.RecordBatch, texts: list[bytes | None], marked: Iterable[tuple[list[tuple[int, int]], int]]) -> pa.RecordBatch:
+        """Rows with their texts cut; ``marked`` has the spans and the number of words of each."""
+        out, keep = [], []
+        for t, (spans, n_words) in zip(texts, marked, strict=True):
+            keep.append(sum(end - start for start, end in spans) <= max_coverage * n_words)
+            string = None if t is None else t.decode()
+            out.append(cut_words(string, spans, NORMALISED_WORD) if spans and keep[-1] else string)
+        at = rows.schema.get_field_index(text)
+        return rows.set_column(at, rows.schema.field(at), pa.array(out, rows.schema.field(at).type)).filter(pa.array(keep))
+
+    if len(automata) == 1:
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, texts in text_blocks(batch, text):
-                    out, keep = [], []
-                    for t in texts:
-                        words = normalised_words(t)
-                        spans, _ = shared.value.matches(words)
-                        marked = sum(end - start for start, end in spans)
-                        keep.append(marked <= max_coverage * len(words))
-                        string = None if t is None else t.decode()
-                        out.append(cut_words(string, spans, NORMALISED_WORD) if spans and keep[-1] else string)
-                    at = rows.schema.get_field_index(text)
-                    yield rows.set_column(at, rows.schema.field(at), pa.array(out, rows.schema.field(at).type)).filter(pa.array(keep))
-
-        cleaned = cleaned.mapInArrow(clean, docs.schema)
-    return cleaned
+                    words = [normalised_words(t) for t in texts]
+                    yield cleaned(rows, texts, [(automata[0].value.matches(w)[0], len(w)) for w in words])
+
+        return docs.mapInArrow(clean, docs.schema)
+
+    columns = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_blocks(batch, text):
+                spans = [[(s["start"], s["end"]) for s in found or []] for found in rows.column("_spans").to_pylist()]
+                counts = [n or 0 for n in rows.column("_n_words").to_pylist()]
+                yield cleaned(rows.select(columns), texts, zip(spans, counts, strict=True))
+
+    # Marks of all automata are merged before the first cut, so places and coverage are those of the whole text.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "benchmark-cut")
+    found = _marked_by_all(rows.select("_row", text), automata, text).where(F.size("spans") > 0)
+    marks = found.select("_row", F.col("spans").alias("_spans"), F.col("n_words").alias("_n_words"))
+    return rows.join(marks, "_row", "left").select(*columns, "_spans", "_n_words").mapInArrow(cut, docs.schema)
