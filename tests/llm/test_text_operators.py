@@ -98,10 +98,10 @@ def test_cuts_do_not_depend_on_the_number_of_automata(spark, monkeypatch):
 
     def results():
         cleaned = decontamination.remove_contamination(docs, benchmark)
-        return sorted(map(repr, cleaned.collect()))
+        return [sorted(map(repr, found.collect())) for found in (cleaned, decontamination.find_contamination(docs, benchmark))]
 
     whole = results()
-    assert 4 < len(whole) < len(rows)
+    assert 4 < len(whole[0]) < len(rows) == len(whole[1])
     monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 300)
     assert results() == whole
 

@@ -174,7 +174,7 @@ def _marked(docs: DataFrame, shared: Broadcast[SuffixAutomaton], text: str) -> D
 def _marked_by_all(rows: DataFrame, automata: list[Broadcast[SuffixAutomaton]], text: str) -> DataFrame:
     """As ``_marked``, with the marks of all automata on the same text.
 
-    ``rows`` have a key of their own in ``_row``. Each automaton has
+    ``rows`` are stored rows with a number of their own in ``_row``. Each automaton has
     tasks of its own, so that no task holds two.
     """
     every = reduce(DataFrame.unionByName, [_marked(rows, shared, text) for shared in automata])
@@ -193,13 +193,15 @@ def find_contamination(
     """Marked spans of every document.
 
     Returns ``doc_id, n_words, spans array<struct<start, end>>`` (word positions,
-    disjoint, in order) and ``items array<string>`` (sorted, distinct). A null or empty text has no words and no spans. An item without an
+    disjoint, in order) and ``items array<string>`` (sorted, distinct), a row for each
+    row of ``docs``. A null or empty text has no words and no spans. An item without an
     id marks words but isn't listed; an item without words matches nothing.
     """
     automata = [docs.sparkSession.sparkContext.broadcast(a) for a in _automata(benchmark, item_id, text, window)]
     if len(automata) == 1:
         return _marked(docs.select(doc_id, text), automata[0], text)
-    return _marked_by_all(docs.select(F.col(doc_id).alias("_row"), text), automata, text).withColumnRenamed("_row", doc_id)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), doc_id, text), "benchmark-scan")
+    return _marked_by_all(rows, automata, text).drop("_row")
 
 
 def _merged_spans(spans: Column) -> Column:
