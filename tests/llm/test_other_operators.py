@@ -55,6 +55,14 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert merkle_audit.audit(tables[0], tables[0]).count() == 0
 
 
+def test_audit_covers_records_without_a_place(spark):
+    ours = [("f", None, "a"), (None, 5, "b"), (None, None, "c"), ("g", None, "same"), ("f", 5, "same")]
+    theirs = [("f", None, "x"), (None, None, "c"), ("h", None, "new"), ("g", None, "same"), ("f", 5, "same")]
+    tables = [spark.createDataFrame(x, "file string, offset long, record string") for x in (ours, theirs)]
+    got = {tuple(r) for r in merkle_audit.audit(*tables).collect()}
+    assert got == {("f", None, "changed"), (None, 5, "missing"), ("h", None, "added")}
+
+
 def test_page_text(spark):
     notice = "<div class=x9><p>We moved to a new address.</p></div>"
     page = "<html><head><title>t</title></head><body><nav><a>Home</a></nav>%s<div class='post'><h1>Title %d</h1><p>Body&nbsp;%d <b>b</b>old<p>a &amp; b</div><div id='comments'><p>First!</p></div><footer>(c)</footer></body>"

@@ -58,10 +58,13 @@ def levels_for(size: int, leaf_span: int = LEAF_SPAN, fan_out: int = FAN_OUT) ->
 
 def _differing(ours: DataFrame, theirs: DataFrame, place: str) -> DataFrame:
     """``file, place, ours, theirs`` where the hashes differ or one side is missing."""
+    theirs = theirs.select(F.col("file").alias("_file"), F.col(place).alias("_place"), F.col("digest").alias("theirs"))
+    same = F.col("file").eqNullSafe(F.col("_file")) & F.col(place).eqNullSafe(F.col("_place"))
     return (
         ours.withColumnRenamed("digest", "ours")
-        .join(theirs.withColumnRenamed("digest", "theirs"), ["file", place], "full_outer")
+        .join(theirs, same, "full_outer")
         .where(~F.col("ours").eqNullSafe(F.col("theirs")))
+        .select(F.coalesce("file", "_file").alias("file"), F.coalesce(place, "_place").alias(place), "ours", "theirs")
     )
 
 
@@ -71,6 +74,7 @@ def audit(our_records: DataFrame, their_records: DataFrame, leaf_span: int = LEA
     Returns ``file, offset, fault`` with fault ``missing`` (in ours only), ``added``
     (in theirs only) or ``changed``. Equal replicas give no row. Records are read and hashed
     once; from then on only the stored manifests are used.
+    A null file or offset is a place like any other: its records are compared and reported too.
     """
     ours, theirs = leaves(our_records).checkpoint(), leaves(their_records).checkpoint()
     last = ours.unionByName(theirs).agg(F.max("offset")).first()[0] or 0
@@ -87,5 +91,6 @@ def audit(our_records: DataFrame, their_records: DataFrame, leaf_span: int = LEA
 
 def _below(nodes: DataFrame, branches: DataFrame, parent: Column) -> DataFrame:
     """The children of differing branches."""
-    wanted = branches.select(F.col("file"), F.col("node").alias("_parent"))
-    return nodes.withColumn("_parent", parent).join(wanted, ["file", "_parent"], "left_semi").drop("_parent")
+    wanted = branches.select(F.col("file").alias("_file"), F.col("node").alias("_branch"))
+    inside = F.col("file").eqNullSafe(F.col("_file")) & F.col("_parent").eqNullSafe(F.col("_branch"))
+    return nodes.withColumn("_parent", parent).join(wanted, inside, "left_semi").drop("_parent")
