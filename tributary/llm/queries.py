@@ -6,6 +6,9 @@ Tables are read from ``<tables_dir>/<name>.parquet``: ``documents``, ``pages``,
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +22,20 @@ from tributary.llm import (
     source_mixing,
     style_tree,
     substring_dedup,
+    token_rules,
+    whitening,
 )
 from tributary.sources.tables import table_path
 
 #: Candidate vectors that one task of the top-k search holds.
 VECTORS_PER_SHARD = 100_000
 ACCEPTED_QUALITY = 0.3
+#: The vocabulary that measures texts, in the folder of public tokenizers.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Vectors are whitened as integers: this many steps to one, from this zero point.
+WHITENING_SCALE = 64
+WHITENING_ZERO = 1_000_000
+WHITENED_COMPONENTS = 32
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -114,3 +125,28 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= ACCEPTED_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def token_quality(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Which documents a public tokenizer and simple counts accept as ordinary text.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of the environment
+    variable ``TOKENIZER_DIR``.
+    """
+    ranks = Path(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY).read_bytes()
+    judged = token_rules.judge(_table(spark, tables_dir, "documents"), ranks)
+    return judged.select("doc_id", *token_rules.COUNTS, "base_failed", "kept", *token_rules.MEASURES)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's components of greatest variance, uncorrelated and of variance one.
+
+    ``deviation`` is null where it doesn't fit a long.
+    """
+    cells = exact_topk.quantise(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", WHITENING_SCALE)
+    moved = cells.withColumn("cells", F.transform("cells", lambda x: x + F.lit(WHITENING_ZERO)))
+    whitened = whitening.whitened_vectors(moved, WHITENED_COMPONENTS)
+    return whitened.select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error",
+    )
