@@ -87,10 +87,24 @@ def test_same_image_gives_same_data_whatever_the_spelling(spark):
     assert len(data) == 1
 
 
-def test_whole_numbers_with_an_exponent_print_as_integers(spark):
-    value = '{"after":{"id":1e2,"big":1e10,"huge":1e21,"half":25e-1,"text":"1.0,","none":null},"op":"c"}'
+def test_equal_numbers_give_equal_data_at_every_depth(spark):
+    spellings = [
+        ("1e2", "100", "100.0"), ("1e-7", "0.0000001", "10e-8"), ("1e21", "1000000000000000000000"), ("25e-1", "2.50"),
+        ("-0.0", "0", "0e5"), ("123456.5e-3", "123.4565"), ("1e10", "10000000000"), ("-12e-1", "-1.2"), ("1e300", "10e299"),
+    ]
+    for same in spellings:
+        images = [f'{{"after":{{"id":1,"n":{n},"o":[{n},{{"x":[{n}]}}],"t":"1e2, 5.0]"}},"op":"c"}}' for n in same]
+        data = {r["data"] for r in decode_changes(records_df(spark, images)).select("data").collect()}
+        assert len(data) == 1, same
+        parsed = json.loads(data.pop())
+        assert parsed["t"] == "1e2, 5.0]" and parsed["n"] == parsed["o"][0] == parsed["o"][1]["x"][0] == float(same[0])
+
+
+def test_long_and_escaped_texts_beside_a_number_with_an_exponent_stay_whole(spark):
+    text = 'a\\"b 1.0E5, \\\\ é' * 3000
+    value = '{"after":{"id":1e0,"text":"%s"},"op":"c"}' % text
     row = decode_changes(records_df(spark, [value])).collect()[0]
-    assert row["data"] == '{"big":10000000000,"half":2.5,"huge":1.0E21,"id":100,"none":null,"text":"1.0,"}'
+    assert json.loads(row["data"]) == {"id": 1, "text": json.loads(f'"{text}"')}
 
 
 def test_redelivered_records_count_once_and_other_topics_are_ignored(spark):

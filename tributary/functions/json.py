@@ -107,35 +107,40 @@ def number_as_long(v: Column) -> Column:
     return F.when(numeric, F.try_variant_get(v, "$", "long"))
 
 
-# How Spark prints a whole number that is stored as a double, at the end of a member.
-_WHOLE_DOUBLE = r"[0-9](\.0|E[0-9]+)[,}]"
-# Doubles from here on keep their exponent.
-_LONGEST_WHOLE = 1e21
+# JSON text in pieces: a string, a number, or what stands between them.
+_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++'
+# How Spark prints numbers that are stored as doubles, where that isn't their plain form.
+_DOUBLE = r"^-?[0-9][0-9.]*(\.0|E-?[0-9]+)$"
+_SOME_DOUBLE = r"[0-9](\.0[,}\]]|\.0$|E-?[0-9])"
 
 
-def _whole_members(v: Column) -> Column:
-    """The members of an object, with doubles that are whole numbers as integers."""
+def _plain_number(text: Column) -> Column:
+    """A printed double as decimals print: ``100.0`` gives 100 and ``1.0E-7`` gives 0.0000001.
 
-    def plain(_: Column, member: Column) -> Column:
-        number = F.try_variant_get(member, "$", "double")
-        whole = (json_type(member) == "DOUBLE") & (number == F.rint(number)) & (F.abs(number) < _LONGEST_WHOLE)
-        return F.when(whole, F.parse_json(number.cast("decimal(38,0)").cast("string"))).otherwise(member)
+    Numbers that no decimal holds keep their exponent.
+    """
+    number = text.try_cast("double")
+
+    def exact(precision: str) -> Column:
+        value = text.try_cast(precision)
+        return F.when(value.cast("double") == number, value.cast("string"))
 
-    return F.transform_values(members(v), plain)
+    plain = F.coalesce(exact("decimal(38,0)"), exact("decimal(38,37)"), exact("decimal(38,18)"))
+    return F.coalesce(F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain), text)
 
 
 def canonical_json(v: Column) -> Column:
     """Compact JSON text of a Variant with object keys sorted at every depth.
 
-    Nulls are kept, numbers take their shortest form (2.50 gives 2.5) and
-    ``&``, ``<`` and ``>`` are written as Unicode escapes. The three
-    characters can only occur inside JSON strings, so replacing them in the
-    text is exact. A member written with an exponent, such as 1e2, prints as
-    the whole number it is; deeper in nested values it prints as 100.0.
+    Nulls are kept, and equal numbers give equal text at every depth, whether they were written
+    as 100, 1e2 or 100.0. ``&``, ``<`` and ``>`` are written as Unicode escapes; they can only
+    occur inside JSON strings, so replacing them in the text is exact.
     """
     text = F.to_json(v)
-    # Only numbers with an exponent are doubles, so few texts are built a second time.
-    text = F.when(text.rlike(_WHOLE_DOUBLE), F.coalesce(F.to_json(_whole_members(v)), text)).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0))
+    plain = F.array_join(F.transform(pieces, lambda p: F.when(p.rlike(_DOUBLE), _plain_number(p)).otherwise(p)), "")
+    # Only numbers with an exponent are doubles, so few texts are taken to pieces.
+    text = F.when(text.rlike(_SOME_DOUBLE), plain).otherwise(text)
     for char, escape in HTML_ESCAPES:
         text = F.replace(text, F.lit(char), F.lit(escape))
     return text

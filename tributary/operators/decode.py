@@ -121,6 +121,20 @@ def add_change_fields(decoded: DataFrame) -> DataFrame:
     ).withColumn("is_deleted", E.delete_flag(F.col("op")))
 
 
+def keyless_reason() -> Column:
+    """Why a decoded change has no key, or NULL when it has one.
+
+    'no_image' without a row image, 'no_id' when the image's ``id`` is absent or null and
+    'bad_id' when it is anything but a number. Such changes all get key 0, like a row whose
+    key really is 0.
+    """
+    return (
+        F.when(F.col("image_side") == "none", F.lit("no_image"))
+        .when(J.is_missing(F.col("_image_id")), F.lit("no_id"))
+        .when(~J.is_number(F.col("_image_id")), F.lit("bad_id"))
+    )
+
+
 def decode_changes(records: DataFrame) -> DataFrame:
     """Accepted records with all change-row fields (and the record position)."""
     return add_change_fields(accepted(decode_envelopes(records)))
@@ -170,9 +184,12 @@ def normalize_changes(
     topic_tables: dict[str, list[str]],
     clock: Column | None = None,
     dedupe: bool = True,
+    keyless: str = "keep",
 ) -> DataFrame:
     """One change row per accepted record of a task topic.
 
+    Records without a numeric key get key 0, or are left out with ``keyless="reject"``.
+
     ``records`` has the raw columns (topic, partition, offset, timestamp,
     value). With ``dedupe`` a redelivered record counts once. Callers that
     only need the latest version per key may pass ``dedupe=False``: copies
@@ -182,7 +199,10 @@ def normalize_changes(
     kept = records.filter(F.col("topic").isin(sorted(topic_tables)))
     if dedupe:
         kept = distinct_records(kept)
-    return to_change_rows(decode_changes(assign_tables(kept, topic_tables)), clock)
+    changes = decode_changes(assign_tables(kept, topic_tables))
+    if keyless == "reject":
+        changes = changes.filter(keyless_reason().isNull())
+    return to_change_rows(changes, clock)
 
 
 def record_time_clock() -> Column:

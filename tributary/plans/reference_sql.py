@@ -320,14 +320,15 @@ REPLICA_AT_CUT = CHANGE_ROWS + """,
 at_cut AS (
     SELECT * FROM change_rows
     WHERE source_ts_ms <= 1772928000000
-      AND ((table_name = 'customers' AND source_db = 'inventory') OR table_name = 'products')
 ),
 cut_latest AS (
     SELECT * FROM at_cut
     QUALIFY row_number() OVER (
         PARTITION BY table_name, id ORDER BY source_ts_ms DESC, _offset DESC, _partition DESC, _topic DESC) = 1
 ),
-cut_live AS (SELECT * FROM cut_latest WHERE is_deleted = 0),
+cut_live AS (
+    SELECT * FROM cut_latest WHERE is_deleted = 0 AND (table_name <> 'customers' OR source_db = 'inventory')
+),
 replica_customers AS (
     SELECT id, """ + ", ".join(
     [_TEXT.format(f="first_name"), _TEXT.format(f="last_name"), _TEXT.format(f="email"),
@@ -344,16 +345,16 @@ customer_status AS (
     SELECT coalesce(s.id, r.id) AS id,
         CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
              WHEN s.first_name IS DISTINCT FROM r.first_name OR s.last_name IS DISTINCT FROM r.last_name
-               OR s.email IS DISTINCT FROM r.email OR s.created_at IS DISTINCT FROM r.created_at
-               OR s.updated_at IS DISTINCT FROM r.updated_at THEN 'different' END AS status
+               OR s.email IS DISTINCT FROM r.email OR date_trunc('second', s.created_at) IS DISTINCT FROM date_trunc('second', r.created_at)
+               OR date_trunc('second', s.updated_at) IS DISTINCT FROM date_trunc('second', r.updated_at) THEN 'different' END AS status
     FROM customer_snapshot_b s FULL OUTER JOIN replica_customers r ON s.id = r.id
 ),
 product_status AS (
     SELECT coalesce(s.id, r.id) AS id,
         CASE WHEN r.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
              WHEN s.name IS DISTINCT FROM r.name OR s.description IS DISTINCT FROM r.description
-               OR s.weight IS DISTINCT FROM r.weight OR s.created_at IS DISTINCT FROM r.created_at
-               OR s.updated_at IS DISTINCT FROM r.updated_at OR s.sku IS DISTINCT FROM r.sku THEN 'different' END AS status
+               OR s.weight IS DISTINCT FROM r.weight OR date_trunc('second', s.created_at) IS DISTINCT FROM date_trunc('second', r.created_at)
+               OR date_trunc('second', s.updated_at) IS DISTINCT FROM date_trunc('second', r.updated_at) OR s.sku IS DISTINCT FROM r.sku THEN 'different' END AS status
     FROM product_snapshot_b s FULL OUTER JOIN replica_products r ON s.id = r.id
 )
 """

@@ -12,20 +12,22 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators.decode import (
+    RAW_POSITION,
     accepted,
     add_change_fields,
     assign_tables,
     decode_envelopes,
-    distinct_records,
+    keyless_reason,
     record_time_clock,
     rejected,
     to_change_rows,
 )
 from tributary.operators.versioning import apply_changes as upsert, latest_version, live_rows
 from tributary.plans.inputs import history, records, tasks
-from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
+from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_SCHEMA
 from tributary.session import new_run_dir
 from tributary.sinks import history as H
 from tributary.sinks import versions as V
@@ -33,6 +35,14 @@ from tributary.sources.tables import SinkTask, table_names, topic_tables
 
 SPLIT_TIME_MS = 1772668800000  # 2026-03-05 00:00 UTC
 
+# Accepted records without a numeric key, kept as they came.
+KEYLESS_TABLE = "keyless_records"
+KEYLESS_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType())]
+    + [f for f in RAW_SCHEMA.fields if f.name in RAW_POSITION]
+    + [T.StructField(c, T.StringType()) for c in ("reason", "key", "value")]
+)
+
 
 class Store:
     """A fresh catalog database with its folder, for one run of a job."""
@@ -63,24 +73,31 @@ def run_batch_sink(
     store: Store,
     batch_id: str,
     clock: Column | None = None,
+    keyless: str = "keep",
 ) -> None:
     """Decode ``raw`` records of the task topics and append them to the task tables.
 
-    Undecodable records go to the quarantine table. The decode is cached for
-    the duration of the run so that the quarantine and each table's append
-    share one parse.
+    Undecodable records go to the quarantine table. With ``keyless="reject"`` records
+    without a numeric key go to a table of their own, where they don't overwrite key 0.
+    The decode is cached for the duration of the run so that the quarantine and each
+    table's append share one parse.
     """
     mapping = topic_tables(task_list)
     names = table_names(task_list)
     for t in names:
         store.ensure(t)
     quarantine = H.ensure_quarantine(spark, store.database, store.location)
-    kept = distinct_records(raw.filter(F.col("topic").isin(sorted(mapping))))
-    decoded = decode_envelopes(kept).persist()
+    decoded = decode_envelopes(raw.filter(F.col("topic").isin(sorted(mapping)))).persist()
     try:
         bad = rejected(decoded).select("topic", "partition", "offset", "timestamp", "value", "reject_reason")
-        H.append_batch(spark, bad, store.database, quarantine, batch_id, position=None)
+        H.append_batch(spark, bad, store.database, quarantine, batch_id, position=RAW_POSITION)
         good = assign_tables(add_change_fields(accepted(decoded)), mapping)
+        if keyless == "reject":
+            H.ensure_table(spark, store.database, KEYLESS_TABLE, store.location, KEYLESS_SCHEMA)
+            judged = good.withColumn("reason", keyless_reason())
+            unkeyed = judged.filter("reason is not null").select(*KEYLESS_SCHEMA.names)
+            H.append_batch(spark, unkeyed, store.database, KEYLESS_TABLE, batch_id, position=["table_name", *RAW_POSITION])
+            good = judged.filter("reason is null")
         changes = to_change_rows(good, clock if clock is not None else record_time_clock())
         H.append_changes(spark, changes, store.database, names, batch_id)
     finally:
@@ -95,6 +112,14 @@ def sink_changes_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_all(table_names(task_list)).select(*CHANGE_COLUMNS)
 
 
+def keyless_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the sink with keyless records set aside; those records, for repair."""
+    task_list = tasks(spark, tables_dir)
+    store = Store(spark, "keyed")
+    run_batch_sink(spark, records(spark, tables_dir), task_list, store, batch_id="full", keyless="reject")
+    return store.read(KEYLESS_TABLE)
+
+
 def append_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all decoded change rows to their task tables once; the stored rows."""
     task_list = tasks(spark, tables_dir)

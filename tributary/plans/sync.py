@@ -2,52 +2,59 @@
 
 The source tables at the cut (version B, 2026-03-08 00:00 UTC) are compared
 with the replica built from every change row with a version time up to the
-cut. Customers are compared for the main source database only, since other
-databases that feed the same table reuse its ids. A difference points at
-lost, duplicated or misordered changes.
+cut. Other databases that feed the customers table reuse its ids. Where one of
+them has overwritten a row, the source's row is missing from the replica. A difference points at
+lost, duplicated or misordered changes. Change images carry times in whole
+seconds, so times are compared without their fractions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators.reconcile import compare_by_key
 from tributary.operators.versioning import state_as_of
 from tributary.plans.inputs import customers_b, history, products_b
 from tributary.plans.reads import typed_payload
-from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+from tributary.plans.replica import key_history
+from tributary.schemas import SOURCE_SCHEMAS
 
 CUT_TS_MS = 1772928000000  # 2026-03-08 00:00 UTC, time of source version B
 SOURCE_DATABASE = "inventory"
 
 
-def _compared(schema) -> list[str]:
-    return [f.name for f in schema.fields if f.name != "id"]
-
-
 def replica_at_cut(spark: SparkSession, tables_dir: str, table_name: str, cut_ms: int = CUT_TS_MS) -> DataFrame:
     """Typed live rows of one replicated table as of the cut.
 
-    For customers only changes of the main source database count; the
-    filter runs before the collapse, so another database's later version of
-    a shared id doesn't hide this one's.
+    Of the customers only rows of the main source database count. They are chosen after
+    the latest version, so a row that another database has overwritten doesn't come back.
     """
     changes = history(spark, tables_dir, dedupe=False).filter(F.col("table_name") == table_name)
+    live = state_as_of(changes, cut_ms)
     if table_name == "customers":
-        changes = changes.filter(F.col("source_db") == SOURCE_DATABASE)
-    schema = CUSTOMER_SCHEMA if table_name == "customers" else PRODUCT_SCHEMA
-    return typed_payload(state_as_of(changes, cut_ms), schema, ["id"])
+        live = live.filter(F.col("source_db") == SOURCE_DATABASE)
+    return typed_payload(live, SOURCE_SCHEMAS[table_name], ["id"])
+
+
+def _in_whole_seconds(table: DataFrame) -> DataFrame:
+    times = [f.name for f in table.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    return table.withColumns({c: F.date_trunc("second", c) for c in times})
+
+
+def table_diff(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """Keys on which a source table and its typed replica disagree in any source column."""
+    columns = [c for c in source.columns if c != "id"]
+    return compare_by_key(_in_whole_seconds(source), _in_whole_seconds(replica), ["id"], columns)
 
 
 def customer_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    replica = replica_at_cut(spark, tables_dir, "customers")
-    return compare_by_key(customers_b(spark, tables_dir), replica, ["id"], _compared(CUSTOMER_SCHEMA))
+    return table_diff(customers_b(spark, tables_dir), replica_at_cut(spark, tables_dir, "customers"))
 
 
 def product_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    replica = replica_at_cut(spark, tables_dir, "products")
-    return compare_by_key(products_b(spark, tables_dir), replica, ["id"], _compared(PRODUCT_SCHEMA))
+    return table_diff(products_b(spark, tables_dir), replica_at_cut(spark, tables_dir, "products"))
 
 
 def replica_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +67,16 @@ def replica_sync_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = customer_diff(spark, tables_dir).select(F.lit("customers").alias("table_name"), "id", "status")
     products = product_diff(spark, tables_dir).select(F.lit("products").alias("table_name"), "id", "status")
     return customers.unionByName(products)
+
+
+def sync_difference_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of each key on which source and replica disagree, in order of arrival.
+
+    A key that no change ever named gives one row with ``seq`` 0.
+    """
+    columns = ["op", "data", "source_ts_ms", "source_db", "_topic", "_partition", "_offset"]
+    differing = replica_sync_check(spark, tables_dir)
+    trail = key_history(spark, tables_dir).select("table_name", "id", "seq", *columns)
+    return differing.join(trail, ["table_name", "id"], "left").select(
+        "table_name", "id", "status", F.coalesce("seq", F.lit(0)).cast("long").alias("seq"), *columns
+    )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.schemas import CHANGE_SCHEMA
+from tributary.sinks import folders
 
 
 def version_path(base: str, version: int) -> str:
@@ -76,10 +77,17 @@ def publish(
         out = out.repartitionByRange(*range_partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("overwrite").parquet(folders.note(path))
     return path
 
 
+def remove_before(spark: SparkSession, base: str, version: int) -> None:
+    """Remove the versions below ``version`` that this process has published."""
+    for old in complete_versions(spark, base):
+        if old < version:
+            folders.remove(spark, version_path(base, old))
+
+
 def stored_changes(changes: DataFrame, path: str) -> DataFrame:
     """Write change rows to the new folder ``path`` and read them back."""
     changes.write.parquet(path)

@@ -86,8 +86,9 @@ def _state_parts(spark: SparkSession, state_base: str, upto_epoch: int | None =
 def compact_state(spark: SparkSession, state_base: str, upto_epoch: int) -> None:
     """Fold the newest base and the deltas up to ``upto_epoch`` into base
     version ``upto_epoch + 1``, laid out in key order. Readers switch to it
-    once it is complete; a retried compaction finds it complete and stops."""
-    _, parts = _state_parts(spark, state_base, upto_epoch)
+    once it is complete; a retried compaction finds it complete and stops. What only the
+    versions before the previous base need is removed."""
+    base, parts = _state_parts(spark, state_base, upto_epoch)
     if not parts:
         return
     V.publish(
@@ -97,6 +98,9 @@ def compact_state(spark: SparkSession, state_base: str, upto_epoch: int) -> None
         sort_by=["table_name", "id"],
         range_partition_by=["table_name", "id"],
     )
+    # Readers may still use the base before this one with its deltas, but nothing older.
+    V.remove_before(spark, state_base, base)
+    V.remove_before(spark, _delta_base(state_base), base)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
