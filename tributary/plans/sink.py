@@ -8,6 +8,7 @@ table, either in one pass (compaction) or batch by batch (upserts).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +31,12 @@ from tributary.plans.inputs import history, records, tasks
 from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_SCHEMA
 from tributary.session import new_run_dir
 from tributary.sinks import history as H
+from tributary.sinks import parts
 from tributary.sinks import versions as V
 from tributary.sources.tables import SinkTask, table_names, topic_tables
 
 SPLIT_TIME_MS = 1772668800000  # 2026-03-05 00:00 UTC
+LAST_MINUTES = dt.datetime(2026, 3, 8, 23, 58, tzinfo=dt.timezone.utc)
 
 # Accepted records without a numeric key, kept as they came.
 KEYLESS_TABLE = "keyless_records"
@@ -236,6 +239,20 @@ def fold_batches_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_batches(history(spark, tables_dir), F.floor(F.unix_seconds("_ingestion_time") / 3600), base)
 
 
+def state_partial_merge(spark: SparkSession, tables_dir: str, ids_per_part: int = 1000) -> DataFrame:
+    """Merge the changes recorded in the last two minutes into state stored in parts.
+
+    ``rewritten`` tells the parts that the merge wrote anew; the others stayed in place.
+    """
+    base, changes = new_run_dir(spark, "parts"), history(spark, tables_dir, dedupe=False)
+    parts.merge_batch(spark, base, changes.filter(F.col("_ingestion_time") < F.lit(LAST_MINUTES)), ids_per_part)
+    merge = parts.merge_batch(spark, base, changes.filter(F.col("_ingestion_time") >= F.lit(LAST_MINUTES)), ids_per_part)
+    return parts.read_parts(spark, base).select(
+        "table_name", "id", "op", "is_deleted", "source_ts_ms", "data", "_topic", "_partition", "_offset",
+        "part", (F.col("written") == F.lit(merge or 0)).alias("rewritten"),
+    )
+
+
 def replica_live_from_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows read from the compacted table (equal to live rows of the history)."""
     return live_rows(compact(spark, tables_dir))
