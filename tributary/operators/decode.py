@@ -157,10 +157,11 @@ def assign_tables(records: DataFrame, topic_tables: dict[str, list[str]], topic_
     return kept.withColumn("table_name", F.explode(F.element_at(lookup, F.col(topic_col))))
 
 
-def to_change_rows(changes: DataFrame, clock: Column | None = None) -> DataFrame:
+def to_change_rows(changes: DataFrame, clock: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project decoded changes (with table_name) onto the change-row columns.
 
-    ``clock`` is the insert time to stamp; by default the write time.
+    ``clock`` is the insert time to stamp; by default the write time. Columns named in
+    ``keep`` are passed through.
     """
     return changes.select(
         "table_name",
@@ -176,7 +177,8 @@ def to_change_rows(changes: DataFrame, clock: Column | None = None) -> DataFrame
         F.col("topic").alias(RECORD_KEY[0]),
         F.col("partition").alias(RECORD_KEY[1]),
         F.col("offset").alias(RECORD_KEY[2]),
-    ).select(*CHANGE_COLUMNS)
+        *keep,
+    ).select(*CHANGE_COLUMNS, *keep)
 
 
 def normalize_changes(
