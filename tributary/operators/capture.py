@@ -85,11 +85,11 @@ def wire_types(table: DataFrame, fraction: bool = True) -> DataFrame:
     )
 
 
-def row_image(table: DataFrame) -> Column:
+def row_image(table: DataFrame, within: str = "") -> Column:
     """Each row as a compact JSON object of all its columns in wire form,
-    keys sorted and nulls kept."""
+    keys sorted and nulls kept. ``within`` names a struct column that holds the row."""
     fields = sorted(table.schema.fields, key=lambda f: f.name)
-    members = [wire_value(F.col(f.name), f.dataType).alias(f.name) for f in fields]
+    members = [wire_value(F.col(f"{within}.{f.name}" if within else f.name), f.dataType).alias(f.name) for f in fields]
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
@@ -111,6 +111,20 @@ def snapshot_events(table: DataFrame, topic: str, ts_ms: int, key: str = "id") -
     )
 
 
+def change_events(rows: DataFrame, op: str, before: Column | None, after: Column | None, key: Column, topic: str, ts_ms: int) -> DataFrame:
+    """One event of the same operation per row, with the given images."""
+    none = F.lit(None).cast("string")
+    return rows.select(
+        F.lit(topic).alias("topic"),
+        message_key(key).alias("key"),
+        key.cast("long").alias("id"),
+        F.lit(op).alias("op"),
+        (none if before is None else before).alias("before_json"),
+        (none if after is None else after).alias("after_json"),
+        F.lit(ts_ms).cast("long").alias("ts_ms"),
+    )
+
+
 def diff_events(old: DataFrame, new: DataFrame, topic: str, ts_ms: int, key: str = "id") -> DataFrame:
     """Create, update and delete events between two versions of a table.
 

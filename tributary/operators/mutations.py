@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators import ordered
-from tributary.operators.capture import diff_events, snapshot_events
+from tributary.operators.capture import change_events, row_image
 
 # Width of the id blocks used to number inserted rows in parallel.
 ID_BLOCK = 1 << 16
@@ -62,7 +62,7 @@ def insert_rows(
             for c in columns
         ]
     )
-    events = snapshot_events(inserted, topic, ts_ms).withColumn("op", F.lit("c"))
+    events = change_events(inserted, "c", None, row_image(inserted), F.col("id"), topic, ts_ms)
     return Mutation(table.unionByName(inserted), events)
 
 
@@ -78,23 +78,23 @@ def update_rows(
 
     A row that any assignment changes also gets ``touched_column = now``;
     an assignment that leaves the value as it was changes nothing and
-    emits no event. One narrow pass: no shuffle for the new table.
+    emits no event. The table and its events are one narrow pass each, without a shuffle.
     """
     new_values = {c: F.when(cond, value).otherwise(F.col(c)) for c, (cond, value) in assignments.items()}
     changed = F.lit(False)
     for c, expr in new_values.items():
         changed = changed | ~expr.eqNullSafe(F.col(c))
-    updated = table.select(
-        *[
-            new_values[c].alias(c)
-            if c in new_values
-            else F.when(changed, F.lit(now).cast("timestamp")).otherwise(F.col(c)).alias(c)
-            if c == touched_column
-            else F.col(c)
-            for c in table.columns
-        ]
-    )
-    return Mutation(updated, diff_events(table, updated, topic, ts_ms))
+    new_row = [
+        new_values[c].alias(c)
+        if c in new_values
+        else F.when(changed, F.lit(now).cast("timestamp")).otherwise(F.col(c)).alias(c)
+        if c == touched_column
+        else F.col(c)
+        for c in table.columns
+    ]
+    pairs = table.filter(changed).select(F.struct(*table.columns).alias("old"), F.struct(*new_row).alias("new"))
+    images = row_image(table, "old"), row_image(table, "new")
+    return Mutation(table.select(*new_row), change_events(pairs, "u", *images, F.col("old.id"), topic, ts_ms))
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,8 @@ def delete_rows(table: DataFrame, keys: Column, guard: Column, topic: str, ts_ms
     hit = keys & guard
     survivors = table.filter(~hit)
     deleted = table.filter(hit)
-    return Deletion(survivors, diff_events(table, survivors, topic, ts_ms), deleted)
+    events = change_events(deleted, "d", row_image(table), None, F.col("id"), topic, ts_ms)
+    return Deletion(survivors, events, deleted)
 
 
 def check_constraints(table: DataFrame, table_name: str, rules: "ConstraintRules") -> DataFrame:
