@@ -7,7 +7,7 @@ import brute_force
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm import decontamination, jaccard_join, license_rules, substring_dedup
+from tributary.llm import decontamination, jaccard_join, license_rules, queries, substring_dedup
 
 SCHEMA = "doc_id long, text string, lang string, spans string, slot string"
 
@@ -132,6 +132,29 @@ def test_license_grants_without_the_word_license(spark):
     assert {r.doc_id: {d.label for d in r.detections} for r in found} == {1: {"gpl"}, 2: {"apache"}, 3: set()}
 
 
+def test_ordinary_sentences_name_no_license(spark):
+    texts = [
+        "published under the artistic direction of the house", "released under Ruby on Rails", "available under Python",
+        "distributed under the public eye", "provided under proprietary names",
+    ]
+    found = license_rules.detect(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.detections] == []
+    kept = [(0, "released under the Artistic License 2.0"), (1, "distributed under Ruby license"), (2, "available under Boost 1.0")]
+    found = license_rules.detect(spark.createDataFrame(kept, "doc_id long, text string")).collect()
+    assert {r.doc_id: {d.label for d in r.detections} for r in found} == {0: {"artistic"}, 1: {"ruby"}, 2: {"boost"}}
+
+
+def test_license_scan_equals_a_plain_search_in_all_columns(spark, tmp_path):
+    ends = ["", " ", ".", "\u2028", "\u0085", "\n", "\r\n", "s", "\u00e9"]
+    texts = [f"The MIT license, an Apache-License and{gap}general public  license{end}" for end in ends for gap in (" ", "\u2028", "\n")]
+    texts += [f"mit license{end}" for end in ends] + [None, "", "license", "mit mit license license"]
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    columns = ["n_words", "n_base", "first_word", "last_word", "base_labels"]
+    got = {r["doc_id"]: tuple(r[c] for c in columns) for r in queries.license_scan(spark, str(tmp_path)).collect()}
+    assert got == brute_force.phrases(rows, license_rules.BASE_PHRASES)
+
+
 def _readings(pattern):
     """All texts that a pattern of words, options and character sets can match; repeats count once."""
     texts = [""]

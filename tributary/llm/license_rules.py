@@ -79,10 +79,15 @@ FAMILIES = [
     ("cc-by-nc", "commons", "(?:the |a )?creative commons attribution non ?commercial", "creative commons attribution non ?commercial"),
     ("proprietary", "proprietary", "(?:a |our )?proprietary", "proprietary and confidential"),
 ]
-_VERSION = "(?: v(?:ersion)? ?[0-9]+(?: [0-9]+)?| [0-9]+ [0-9]+)?"
-#: How a license is stated: (cue, pattern around the name {n} or identifier {i}, priority, confidence).
+_NUMBER = "(?: v(?:ersion)? ?[0-9]+(?: [0-9]+)?| [0-9]+ [0-9]+)"
+_VERSION = f"{_NUMBER}?"
+#: Keywords of licenses whose names are ordinary words; without a version or the word license
+#: after them, "under the artistic direction" would count.
+ORDINARY = {"artistic", "boost", "php", "proprietary", "public", "python", "ruby"}
+#: How a license is stated: (cue, pattern around the name {n} or identifier {i}, priority, confidence);
+#: {after} is what may follow the name, or has to.
 FORMS = [
-    (" under ", "(?:re)?(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?{n}(?: licen[cs]e)?%s" % _VERSION, 1, 0.95),
+    (" under ", "(?:re)?(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?{n}{after}", 1, 0.95),
     (" licen", "(?:subject to|governed by|covered by|under) (?:the terms of )?{n} licen[cs]e%s" % _VERSION, 1, 0.9),
     (" licen", "spdx licen[cs]e identifier (?:{i})", 1, 1.0),
     (" licen", "licen[cs]e (?:is )?(?:{i})", 2, 0.7),
@@ -102,8 +107,9 @@ TEXTS = [
 
 def signature_rules() -> list[Rule]:
     """Every form of stating each license, and the licence texts."""
+    freely, strictly = f"(?: licen[cs]e)?{_VERSION}", f"(?: licen[cs]e{_VERSION}|{_NUMBER})"
     stated = [
-        Rule(label, keyword, cue, form.format(n=name, i=identifier), priority, confidence)
+        Rule(label, keyword, cue, form.format(n=name, i=identifier, after=strictly if keyword in ORDINARY else freely), priority, confidence)
         for label, keyword, name, identifier in FAMILIES
         for cue, form, priority, confidence in FORMS
     ]
@@ -123,7 +129,7 @@ def _places(words: Column, pattern: Column | str) -> Column:
     Matches are wrapped in marks and the text is cut at its blanks; the places of the
     marks then give the word numbers, in time linear in the text.
     """
-    marked = F.regexp_replace(words, F.concat(F.lit(" ("), F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(")(?= |$)")), F.lit(" \u0001$1\u0002"))
+    marked = F.regexp_replace(words, F.concat(F.lit(" ("), F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(r")(?= |\z)")), F.lit(" \u0001$1\u0002"))
     pieces = F.split(F.substring(marked, 2, 2**31 - 1), " ")
     starts = F.filter(F.transform(pieces, lambda w, i: F.when(F.startswith(w, F.lit("\u0001")), i)), lambda i: i.isNotNull())
     ends = F.filter(F.transform(pieces, lambda w, i: F.when(F.endswith(w, F.lit("\u0002")), i + 1)), lambda i: i.isNotNull())
@@ -152,7 +158,7 @@ def detect(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: list
     )
     none = "array<struct<start:int,end:int,label:string,priority:int,confidence:double>>"
     words = F.col("_words")
-    held = F.array_distinct(F.regexp_extract_all(words, F.lit(f" ({'|'.join(keywords)})(?= |$)"), F.lit(1)))
+    held = F.array_distinct(F.regexp_extract_all(words, F.lit(f" ({'|'.join(keywords)})(?= |\\z)"), F.lit(1)))
     found = F.flatten(
         F.transform(
             F.filter(table, lambda r: F.array_contains(F.col("_held"), r["keyword"]) & F.contains(words, r["cue"])),
