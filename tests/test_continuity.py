@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.continuity import lost_changes
 from tributary.operators.decode import normalize_changes
+from tributary.operators.versioning import latest_version
 from tributary.plans import sink, sync
 from tributary.plans.inputs import history, records, tasks
 from tributary.schemas import CHANGE_COLUMNS, RAW_SCHEMA
@@ -123,3 +124,16 @@ def test_difference_history_holds_all_changes_of_the_listed_keys_only(spark, sma
     assert sorted(r["_offset"] for r in got if r["seq"]) == sorted(r["_offset"] for r in changes)
     unnamed = listed - {(r["table_name"], r["id"], r["status"]) for r in got if r["seq"]}
     assert len([r for r in got if r["seq"] == 0]) == len(unnamed)
+
+
+def test_repaired_history_equals_the_source_and_later_changes_stay(spark, small):
+    store = sink.Store(spark, "repaired")
+    sink.run_batch_sink(spark, records(spark, small), tasks(spark, small), store, "full")
+    later = store.read_all(["customers", "products"]).filter(F.col("source_ts_ms") > sync.CUT_TS_MS)
+    newest = sorted(map(tuple, latest_version(later).collect()))
+    listed = {tuple(r) for r in sync.replica_sync_check(spark, small).collect()}
+    fixed = {(r["table_name"], r["id"], r["op"]) for r in sync.repair(spark, small, store, "first").collect()}
+    assert fixed == {(t, i, "d" if status == "extra" else "r") for t, i, status in listed} and fixed
+    assert sync.repair(spark, small, store, "second").isEmpty()
+    after = latest_version(store.read_all(["customers", "products"])).filter(F.col("source_ts_ms") > sync.CUT_TS_MS)
+    assert sorted(map(tuple, after.collect())) == newest
