@@ -102,6 +102,21 @@ def test_quality_is_learned_without_negative_examples(spark, medium):
     assert all(0 <= r.score <= 1 for r in scores)
 
 
+def test_share_of_good_text_is_estimated_from_all_rows(spark):
+    """Made-up prose and junk, more rows than any sample held; no junk is labelled."""
+    rng = random.Random(3)
+    words = ["river", "stone", "walked", "under", "the", "a", "morning", "quiet,", "house", "and", "light."]
+    texts = [" ".join(rng.choices(words, k=40)) if i % 10 < 7 else "".join(rng.choices("#$%&0189", k=90)) for i in range(15_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    labels = docs.where("doc_id % 10 < 7 and doc_id % 20 < 4").select("doc_id", F.lit(1).alias("quality"))
+    model = pu_quality.fit(docs, labels.union(labels.limit(20)))
+    # 20% of the rows are labelled good, and 50% are good without a label.
+    assert abs(model.prior - 5 / 8) < 0.02
+    kept = pu_quality.keep_good(docs.withColumn("_x", F.lit("own")), labels)
+    assert kept.columns == ["doc_id", "text", "_x"]
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(15_000) if i % 10 < 7}
+
+
 def test_without_labels_every_text_is_good(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, None), (3, " ")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

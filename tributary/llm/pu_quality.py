@@ -1,10 +1,18 @@
 """Quality classifier learned from positive and unlabelled documents.
 
 Some documents are known to be good; nothing is known about the rest of the web text, which
-is a mixture of good and bad. With an estimated share of good text, the error on bad text can
-be written as the error on unlabelled text minus that on good text. Where this difference
-becomes negative, the model has begun to learn single documents by heart, and the step is
-taken the other way (non-negative risk). The model is a small network over text statistics.
+is a mixture of good and bad. With the share of good text, the error on bad text can be
+written as the error on unlabelled text minus that on good text. Where this difference becomes
+negative, the model has begun to learn single documents by heart, and the step is taken the
+other way (non-negative risk).
+
+The model is linear over random units, smooth functions of text statistics, and its loss is
+squared. So the risk depends on the documents only through the sums of the units and of their
+products. Spark adds these up over all good and all unlabelled documents, in one pass; the fit
+itself then works on matrices whose size doesn't depend on the corpus.
+
+The share of good text is estimated from the same sums, without any example of bad text: the
+mean density ratio of good to unlabelled text, taken over good text, is its inverse.
 """
 
 from __future__ import annotations
@@ -19,12 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.storage import stored
 from tributary.llm.words import plain_words, text_blocks
 
-#: Most documents of either kind that the fit uses; the rest of the corpus is only scored.
-SAMPLE_ROWS = 12_000
-HIDDEN = 24
-STEPS = 1500
+#: Units of the model; the first one is constant.
+UNITS = 96
+STEPS = 300
+#: Scores from which ``keep_good`` keeps a document.
+LEAST_SCORE = 0.3
 _LETTERS = bytes([*range(65, 91), *range(97, 123), *range(128, 256)])
 _NOT_UPPER = bytes(c for c in range(256) if not 65 <= c <= 90)
 _CASELESS = bytes(c for c in range(256) if not (65 <= c <= 90 or 97 <= c <= 122))
@@ -65,88 +75,127 @@ def features(text: bytes | None) -> list[float]:
     ]
 
 
-class PositiveUnlabelledModel:
-    """A network with one hidden layer, trained on the non-negative risk."""
+class Units:
+    """Random smooth functions of the features, after scaling by those of good documents."""
 
-    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 7) -> None:
-        both = np.concatenate([positive, unlabelled])
-        self.middle, self.spread = both.mean(0), both.std(0) + 1e-6
+    def __init__(self, middle: np.ndarray, spread: np.ndarray, seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
-        width = both.shape[1]
-        self.weights = [
-            rng.normal(0, width**-0.5, (width, HIDDEN)),
-            np.zeros(HIDDEN),
-            rng.normal(0, HIDDEN**-0.5, HIDDEN),
-            np.array(np.log(prior / (1 - prior))),
-        ]
-        self._fit(self._scaled(positive), self._scaled(unlabelled), prior, rng)
-
-    def _scaled(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.middle) / self.spread, -8, 8)
-
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(x @ self.weights[0] + self.weights[1])
-        return hidden, hidden @ self.weights[2] + self.weights[3]
-
-    def _gradient(self, x: np.ndarray, hidden: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
-        back = np.outer(slope, self.weights[2]) * (1 - hidden**2)
-        return [x.T @ back, back.sum(0), hidden.T @ slope, slope.sum()]
-
-    def _fit(self, positive: np.ndarray, unlabelled: np.ndarray, prior: float, rng: np.random.Generator) -> None:
-        mean, square = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for step in range(1, STEPS + 1):
-            p = positive[rng.integers(0, len(positive), 1024)]
-            u = unlabelled[rng.integers(0, len(unlabelled), 2048)]
-            (hp, sp), (hu, su) = self._forward(p), self._forward(u)
-            chance_p, chance_u = (1 / (1 + np.exp(-s)) for s in (sp, su))
-            # Logistic loss: on good text taken as good, and on bad text as a difference.
-            bad = np.logaddexp(0, su).mean() - prior * np.logaddexp(0, sp).mean()
-            as_good = self._gradient(p, hp, prior * (chance_p - 1) / len(p))
-            as_bad = [a - b for a, b in zip(self._gradient(u, hu, chance_u / len(u)), self._gradient(p, hp, prior * chance_p / len(p)), strict=True)]
-            gradient = [g + b for g, b in zip(as_good, as_bad, strict=True)] if bad >= 0 else [-b for b in as_bad]
-            rate = 0.01 * (1 - step / (STEPS + 1))
-            for i, g in enumerate(gradient):
-                g = g + 1e-4 * self.weights[i]
-                mean[i] = 0.9 * mean[i] + 0.1 * g
-                square[i] = 0.999 * square[i] + 0.001 * g**2
-                self.weights[i] = self.weights[i] - rate * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
+        self.middle, self.spread = middle, spread + 1e-3
+        self.slopes = rng.normal(0, FEATURES**-0.5, (FEATURES, UNITS - 1))
+        self.shifts = rng.normal(0, 1, UNITS - 1)
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        scaled = np.clip((x - self.middle) / self.spread, -8, 8)
+        return np.hstack([np.ones((len(x), 1)), np.tanh(scaled @ self.slopes + self.shifts)])
+
+
+def good_share(good: np.ndarray, n_good: float, inverse: np.ndarray) -> float:
+    """Share of good text in unlabelled text.
+
+    ``good`` holds the mean products of units over good text, ``inverse`` the inverse of those
+    over unlabelled text. What the mean's own variance adds to its square is taken off again.
+    """
+    mean = good[0]
+    ratio = mean @ inverse @ mean - np.trace(inverse @ (good - np.outer(mean, mean))) / n_good
+    return float(np.clip(1 / max(ratio, 1e-9), 0.02, 0.98))
+
+
+class PositiveUnlabelledModel:
+    """Weights of the units with the least non-negative risk.
+
+    Both arguments are sums of products of units, over good and over unlabelled documents.
+    As the first unit is constant, their first rows are the sums of the units and their first
+    cells the numbers of documents.
+    """
+
+    def __init__(self, units: Units, good: np.ndarray, unlabelled: np.ndarray) -> None:
+        self.units = units
+        n_good = good[0, 0]
+        good, unlabelled = good / n_good, unlabelled / unlabelled[0, 0]
+        ridge = 0.1 / np.sqrt(n_good)
+        inverse = np.linalg.inv(unlabelled + ridge * np.eye(UNITS))
+        self.prior = good_share(good, n_good, inverse)
+        self.weights = np.zeros(UNITS)
+        self.weights[0] = 2 * self.prior - 1
+        for step in range(STEPS):
+            w = self.weights
+            # Squared loss: good text should get 1, bad text -1.
+            on_good, on_all = good @ w, unlabelled @ w
+            bad = (1 + 2 * on_all[0] + w @ on_all) - self.prior * (1 + 2 * on_good[0] + w @ on_good)
+            as_bad = unlabelled[0] + on_all - self.prior * (good[0] + on_good)
+            slope = self.prior * (on_good - good[0]) + as_bad + ridge * w if bad >= 0 else -as_bad
+            self.weights = w - 0.25 * (1 - step / STEPS) * (inverse @ slope)
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Chance that each document is good, from 0 to 1."""
-        return 1 / (1 + np.exp(-self._forward(self._scaled(x))[1]))
+        return np.clip((self.units(x) @ self.weights + 1) / 2, 0, 1)
 
 
 def held_out(key: Column) -> Column:
-    """The fifth of the documents that no label is learned from."""
+    """The fifth of the documents that takes no part in the fit."""
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
 
 
-def _sample(docs: DataFrame, ids: DataFrame, key: str, text: str) -> np.ndarray:
-    """Features of at most ``SAMPLE_ROWS`` of the given documents, chosen by hash."""
-    chosen = ids.orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS)
+def _measured(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``_key, _x``: the features of each document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([features(t) for t in batch.column("text").cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))], ["x"])
+            for rows, texts in text_blocks(batch, "_text"):
+                x = pa.array([features(t) for t in texts], pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([rows.column("_key"), x], ["_key", "_x"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(measure, f"_key {kind}, _x array<double>")
+
 
-    texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key, "left_semi").select("text")
-    return np.array([r.x for r in texts.mapInArrow(measure, "x array<double>").collect()]).reshape(-1, FEATURES)
+def _products(measured: DataFrame, units: Units) -> dict[bool, np.ndarray]:
+    """Sums of products of units over the good and over the unlabelled documents."""
+    upper = np.triu_indices(UNITS)
+    shared = measured.sparkSession.sparkContext.broadcast(units)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, UNITS, UNITS))
+        for batch in batches:
+            x = batch.column("_x").flatten().to_numpy().reshape(-1, FEATURES)
+            good = batch.column("_good").to_numpy(zero_copy_only=False).astype(bool)
+            for kind in (0, 1):
+                own = shared.value(x[good == kind])
+                sums[kind] += own.T @ own
+        for kind in (0, 1):
+            if sums[kind, 0, 0]:
+                cells = sums[kind][upper]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), bool(kind))), pa.array(np.arange(len(cells))), pa.array(cells)], ["good", "cell", "value"])
+
+    out = {False: np.zeros((UNITS, UNITS)), True: np.zeros((UNITS, UNITS))}
+    for r in measured.mapInArrow(add, "good boolean, cell long, value double").groupBy("good", "cell").agg(F.sum("value").alias("value")).collect():
+        i, j = upper[0][r.cell], upper[1][r.cell]
+        out[r.good][i, j] = out[r.good][j, i] = r.value
+    return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality") -> PositiveUnlabelledModel | None:
-    """Learn from documents labelled 1 and from documents without a label.
+    """Learn from all documents labelled 1 and all documents without a label.
 
-    Only labels outside the held-out fifth are used. The share of good text is estimated as
-    the share of 1 among those labels. None if there are no good or no unlabelled documents.
+    The held-out fifth takes no part, nor do documents labelled otherwise: with another number,
+    with null or with both 1 and 0. None if there are no good or no unlabelled documents.
     """
-    known = labels.where(F.col(quality).isNotNull() & ~held_out(F.col(key))).select(key, F.col(quality).alias("_quality"))
-    rate = known.agg(F.avg("_quality")).first()[0]
-    ids = docs.select(key)
-    positive = _sample(docs, ids.join(known.where("_quality = 1"), key, "left_semi"), key, text)
-    unlabelled = _sample(docs, ids.where(~held_out(F.col(key))).join(labels.select(key), key, "left_anti"), key, text)
-    if not len(positive) or not len(unlabelled):
+    known = labels.groupBy(F.col(key).alias("_key")).agg((F.count_if(F.col(quality) == 1) == F.count("*")).alias("_good"), F.lit(True).alias("_known"))
+    measured = _measured(docs.where(F.coalesce(~held_out(F.col(key)), F.lit(True))), key, text).join(known, "_key", "left")
+    measured = stored(measured.where("_good or _known is null").select("_x", F.coalesce("_good", F.lit(False)).alias("_good")), "quality-features")
+    places = range(FEATURES)
+    scale = measured.where("_good").agg(*(f(F.col("_x")[i]) for f in (F.avg, F.stddev_pop) for i in places)).first()
+    if scale[0] is None:
         return None
-    return PositiveUnlabelledModel(positive, unlabelled, min(max(rate, 0.02), 0.98))
+    units = Units(*np.array(scale, float).reshape(2, FEATURES))
+    sums = _products(measured, units)
+    return PositiveUnlabelledModel(units, sums[True], sums[False]) if sums[False][0, 0] else None
+
+
+def _rated(texts: list[bytes | None], model: PositiveUnlabelledModel | None) -> np.ndarray:
+    full = np.array([bool(t and t.strip()) for t in texts])
+    chance = model.scores(np.array([features(t) for t in texts])) if model else np.ones(len(texts))
+    return np.where(full, chance, 0.0)
 
 
 def score(docs: DataFrame, model: PositiveUnlabelledModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,14 +206,18 @@ def score(docs: DataFrame, model: PositiveUnlabelledModel | None, key: str = "do
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_blocks(batch, text):
-                full = np.array([bool(t and t.strip()) for t in texts])
-                chance = shared.value.scores(np.array([features(t) for t in texts])) if shared.value else np.ones(len(texts))
-                yield pa.RecordBatch.from_arrays([rows.column(key), pa.array(np.where(full, chance, 0.0))], [key, "score"])
+                yield pa.RecordBatch.from_arrays([rows.column(key), pa.array(_rated(texts, shared.value))], [key, "score"])
 
     return docs.select(key, text).mapInArrow(rate, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double")
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.3) -> DataFrame:
-    """The documents that score ``least`` or more, unchanged."""
-    good = score(docs, fit(docs, labels, key, text), key, text).where(F.col("score") >= least)
-    return docs.join(good, key, "left_semi")
+def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", least: float = LEAST_SCORE) -> DataFrame:
+    """The documents that score ``least`` or more, unchanged. Each row is judged by itself."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, key, text))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_blocks(batch, text):
+                yield rows.filter(pa.array(_rated(texts, shared.value) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

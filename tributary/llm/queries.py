@@ -29,7 +29,6 @@ from tributary.sources.tables import table_path
 
 #: Candidate vectors that one task of the top-k search holds.
 VECTORS_PER_SHARD = 100_000
-ACCEPTED_QUALITY = 0.3
 #: The vocabulary that measures texts, in the folder of public tokenizers.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Vectors are whitened as integers: this many steps to one, from this zero point.
@@ -123,7 +122,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         pu_quality.held_out(F.col("doc_id")).alias("held_out"),
         "score",
-        (F.col("score") >= ACCEPTED_QUALITY).cast("int").alias("predicted"),
+        (F.col("score") >= pu_quality.LEAST_SCORE).cast("int").alias("predicted"),
     )
 
 
