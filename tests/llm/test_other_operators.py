@@ -1,5 +1,6 @@
 """Search, mixing, audit, page text and the learned models, on small made-up rows."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -94,6 +95,21 @@ def test_pseudo_likelihood_prefers_ordered_text(spark):
     assert scores[3200].log_likelihood == 0 and scores[3201].per_word is None
 
 
+def test_every_distinct_word_is_counted_and_has_its_own_chance(spark):
+    """More words than tasks may know; without training, chances are the words' frequencies."""
+    rng = random.Random(2)
+    texts = [" ".join(f"w{min(rng.randrange(1, 90_000), rng.randrange(1, 90_000))}" for _ in range(400)) for _ in range(600)]
+    docs = spark.createDataFrame([(i % 590, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    counts, vocabulary, network = pseudo_likelihood.train(docs, rounds=0, known_words=5000)
+    seen = Counter(w for t in texts for w in t.split())
+    assert len(seen) > 1 << 16 and Counter(r.n for r in counts.collect()) == Counter(seen.values())
+    assert 0 < len(vocabulary.words) <= 5000
+    got = sorted((r.doc_id, r.log_likelihood) for r in pseudo_likelihood.score(docs, counts, vocabulary, network).collect())
+    total = sum(seen.values())
+    expected = sorted((i % 590, sum(math.log(seen[w] / total) for w in t.split())) for i, t in enumerate(texts))
+    assert all(a[0] == b[0] and abs(a[1] - b[1]) < 0.5 for a, b in zip(got, expected, strict=True))
+
+
 def test_quality_is_learned_without_negative_examples(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     scores = pu_quality.score(docs, pu_quality.fit(docs, labels)).join(labels.where(pu_quality.held_out(F.col("doc_id"))), "doc_id").collect()
