@@ -152,14 +152,16 @@ def merge_pieces(
     return len(small)
 
 
-def rewrite_rows(spark: SparkSession, database: str, table: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+def rewrite_rows(
+    spark: SparkSession, database: str, table: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame], position: list[str] = POSITION
+) -> int:
     """Put ``change(rows)`` in the place of the stored rows; returns the number of pieces rewritten.
 
-    ``affected`` holds the positions of the rows that change or go. Only pieces with such rows
+    ``affected`` holds the positions of the rows that change or go, in the columns ``position``. Only pieces with such rows
     are rewritten, and readers switch when the rewrite is complete.
     """
     name = qualified(database, table)
-    held = _stored(spark, name).join(affected.select(*POSITION), POSITION, "left_semi").select(BATCH_COLUMN).distinct()
+    held = _stored(spark, name).join(affected.select(*position), position, "left_semi").select(BATCH_COLUMN).distinct()
     old = [r[BATCH_COLUMN] for r in held.collect()]
     if old:
         rows = spark.table(name).filter(F.col(BATCH_COLUMN).isin(old)).drop(BATCH_COLUMN)

@@ -116,7 +116,7 @@ def topic_dir(log_dir: str, topic: str) -> str:
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """A file topic log as a batch DataFrame of raw records."""
-    return spark.read.parquet(log_dir).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_SCHEMA).parquet(log_dir).select(*RAW_COLUMNS)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
