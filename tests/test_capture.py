@@ -8,9 +8,10 @@ from tributary.operators.capture import snapshot_events
 from tributary.operators.decode import normalize_changes
 from tributary.operators.versioning import live_rows
 from tributary.plans import capture, source_changes
-from tributary.plans.inputs import customers_a, customers_b
+from tributary.plans.inputs import customers_a, customers_b, products_b
 from tributary.plans.reads import typed_payload
 from tributary.schemas import CUSTOMER_SCHEMA
+from tributary.session import new_run_dir
 from tributary.sources.topics import read_log
 
 
@@ -93,3 +94,38 @@ def test_published_changes_continue_the_snapshot_offsets(spark, small):
     pairs = records.filter("op = 'r'").join(later.select("topic", "id", "at", "later"), ["topic", "id"])
     assert pairs.count() > 0
     assert pairs.filter("later <= offset or at <> partition").count() == 0
+
+
+def test_capture_goes_on_where_it_stopped_or_starts_anew(spark, small):
+    got = capture.capture_when_needed(spark, small)
+    columns = ["topic", "id", "op", "before_json", "after_json"]
+
+    def published(df):
+        return sorted(map(str, df.select(*columns).collect()))
+
+    runs = {n: got.filter(f"run = {n}") for n in (1, 2, 3, 4)}
+    assert published(runs[1]) == published(capture.initial_snapshot_capture(spark, small))
+    assert published(runs[2]) == published(capture.change_capture_diff(spark, small))
+    source = {("customers", r["id"]) for r in customers_b(spark, small).collect()}
+    source |= {("products", r["id"]) for r in products_b(spark, small).collect()}
+    again = runs[3].collect()
+    assert {(r["topic"], r["id"]) for r in again} == source and len(again) == len(source)
+    assert {(r["op"], r["before_json"]) for r in again} == {("r", None)}
+    assert runs[4].count() == 0 and got.count() == sum(df.count() for df in runs.values())
+
+
+def test_interrupted_capture_is_repeated_without_a_gap(spark, small, monkeypatch):
+    base = new_run_dir(spark, "interrupted")
+    old, new = customers_a(spark, small), customers_b(spark, small)
+    where = ("customers", f"{base}/topics", f"{base}/captured", f"{base}/positions")
+    capture.capture_once(spark, old, *where, 1)
+    with monkeypatch.context() as broken:
+        def fail(*_):
+            raise OSError("made up for the test")
+
+        broken.setattr(capture, "publish_events", fail)
+        with pytest.raises(OSError):
+            capture.capture_once(spark, new, *where, 2)
+    capture.capture_once(spark, new, *where, 3)
+    live = live_rows(normalize_changes(read_log(spark, where[1]), {"customers": ["customers"]}))
+    assert sorted(r["id"] for r in live.collect()) == sorted(r["id"] for r in new.collect())

@@ -20,6 +20,7 @@ from tributary.plans.inputs import customers_b, history, products_b, records
 from tributary.plans.reads import typed_payload
 from tributary.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from tributary.session import new_run_dir
+from tributary.sinks import versions as V
 from tributary.sinks.versions import stored_changes
 from tributary.sources import topics
 from tributary.sources.tables import read_source_version, table_path
@@ -126,6 +127,52 @@ def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def capture_once(
+    spark: SparkSession, source: DataFrame, table: str, log_dir: str, captured: str, positions: str, ts_ms: int
+) -> int:
+    """Publish what ``log_dir`` lacks of a source table; returns the new position.
+
+    The folder ``positions`` tells which of the versions kept in ``captured`` was published last.
+    Then only the changes since that version are published; without a position every row is, as a
+    snapshot read. The position is saved after the messages, so an interrupted run is repeated
+    and leaves no gap. A snapshot holds no deletes: rows deleted while the position was lost
+    are found by :func:`resnapshot_recovery`.
+    """
+    last = V.latest_complete(spark, positions)
+    version = max(last or 0, V.latest_complete(spark, captured) or 0) + 1
+    # The events and the next run's comparison see the same rows, even if the source changes now.
+    now = spark.read.parquet(V.publish(source, captured, version))
+    if last is None:
+        events = C.snapshot_events(now, _routed(table), ts_ms)
+    else:
+        events = C.diff_events(spark.read.parquet(V.version_path(captured, last)), now, _routed(table), ts_ms)
+    publish_events(events, log_dir, table)
+    V.publish(spark.range(version, version + 1), positions, version)
+    V.remove_before(spark, captured, version)
+    return version
+
+
+def capture_when_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start the same capture four times; every message published, with the run that did it.
+
+    It first finds no position, then the one of version A. Before the third run the positions
+    are lost, and before the fourth nothing has changed.
+    """
+    base = new_run_dir(spark, "started-capture")
+    log_dir, hour = f"{base}/topics", 3_600_000
+    runs = [
+        (_source_a, "positions", SNAPSHOT_TS_MS),
+        (_source_b, "positions", CUT_TS_MS),
+        (_source_b, "positions-after-loss", CUT_TS_MS + hour),
+        (_source_b, "positions-after-loss", CUT_TS_MS + 2 * hour),
+    ]
+    for source, positions, ts_ms in runs:
+        for name in ("customers", "products"):
+            capture_once(spark, source(spark, tables_dir, name), name, log_dir, f"{base}/captured/{name}", f"{base}/{positions}/{name}", ts_ms)
+    run = F.array_position(F.array(*[F.lit(ts_ms) for *_, ts_ms in runs]), F.col("ts_ms")).cast("int")
+    return _events_as_published(spark, log_dir).select(run.alias("run"), "topic", "id", "op", "before_json", "after_json")
+
+
 def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer change events encoded as schemaless JSON messages."""
     return C.encode_messages(capture_changes(spark, tables_dir), SOURCE_DATABASE, "customers")
