@@ -118,6 +118,13 @@ def test_quality_is_learned_without_negative_examples(spark, medium):
     assert all(0 <= r.score <= 1 for r in scores)
 
 
+def test_few_labels_do_not_cost_good_documents(spark, small):
+    docs, labels = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").where("trim(text) != ''")
+    kept = pu_quality.keep_good(docs, labels)
+    assert good.join(kept, "doc_id", "left_anti").count() <= good.count() // 50
+
+
 def test_share_of_good_text_is_estimated_from_all_rows(spark):
     """Made-up prose and junk, more rows than any sample held; no junk is labelled."""
     rng = random.Random(3)

@@ -33,6 +33,9 @@ from tributary.llm.words import plain_words, text_blocks
 #: Units of the model; the first one is constant.
 UNITS = 96
 STEPS = 300
+#: How many documents the assumption of small weights counts for. With few examples it outweighs
+#: chance differences between them; with many it hardly matters.
+PRIOR_DOCUMENTS = 10
 #: Scores from which ``keep_good`` keeps a document.
 LEAST_SCORE = 0.3
 _LETTERS = bytes([*range(65, 91), *range(97, 123), *range(128, 256)])
@@ -111,8 +114,10 @@ class PositiveUnlabelledModel:
     def __init__(self, units: Units, good: np.ndarray, unlabelled: np.ndarray) -> None:
         self.units = units
         n_good = good[0, 0]
+        n = min(n_good, unlabelled[0, 0])
+        # The second part falls more slowly, since copies make documents seem more than they are.
+        ridge = PRIOR_DOCUMENTS / n + 0.1 / np.sqrt(n)
         good, unlabelled = good / n_good, unlabelled / unlabelled[0, 0]
-        ridge = 0.1 / np.sqrt(n_good)
         inverse = np.linalg.inv(unlabelled + ridge * np.eye(UNITS))
         self.prior = good_share(good, n_good, inverse)
         self.weights = np.zeros(UNITS)
