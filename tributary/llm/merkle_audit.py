@@ -38,12 +38,16 @@ def _combined(place: str, digest: str) -> Column:
 
 
 def tree(manifest: DataFrame, levels: int, leaf_span: int = LEAF_SPAN, fan_out: int = FAN_OUT) -> list[DataFrame]:
-    """Nodes ``file, node, digest`` of each level, from spans of records to roots."""
+    """Nodes ``file, node, digest`` of each level, from spans of records to roots.
+
+    Each level is kept once it is hashed, so the next one and the audit don't hash it again.
+    """
     spans = manifest.withColumn("node", F.floor(F.col("offset") / leaf_span))
-    nodes = [spans.groupBy("file", "node").agg(_combined("offset", "digest").alias("digest"))]
+    nodes = [spans.groupBy("file", "node").agg(_combined("offset", "digest").alias("digest")).checkpoint()]
     for _ in range(levels - 1):
         parents = nodes[-1].withColumn("parent", F.floor(F.col("node") / fan_out))
-        nodes.append(parents.groupBy("file", F.col("parent")).agg(_combined("node", "digest").alias("digest")).withColumnRenamed("parent", "node"))
+        hashed = parents.groupBy("file", "parent").agg(_combined("node", "digest").alias("digest"))
+        nodes.append(hashed.withColumnRenamed("parent", "node").checkpoint())
     return nodes
 
 
@@ -80,10 +84,10 @@ def audit(our_records: DataFrame, their_records: DataFrame, leaf_span: int = LEA
     last = ours.unionByName(theirs).agg(F.max("offset")).first()[0] or 0
     levels = levels_for(last, leaf_span, fan_out)
     our_tree, their_tree = (tree(m, levels, leaf_span, fan_out) for m in (ours, theirs))
-    branches = _differing(our_tree[-1], their_tree[-1], "node").select("file", "node")
+    branches = _differing(our_tree[-1], their_tree[-1], "node").select("file", "node").checkpoint()
     for our_level, their_level in zip(our_tree[-2::-1], their_tree[-2::-1], strict=True):
         below = [_below(level, branches, F.floor(F.col("node") / fan_out)) for level in (our_level, their_level)]
-        branches = _differing(*below, "node").select("file", "node")
+        branches = _differing(*below, "node").select("file", "node").checkpoint()
     records = [_below(m, branches, F.floor(F.col("offset") / leaf_span)) for m in (ours, theirs)]
     fault = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "added").otherwise("changed")
     return _differing(*records, "offset").select("file", "offset", fault.alias("fault"))
