@@ -11,9 +11,10 @@ last values). The heaviest task then holds one bucket of one key, and the
 bucket size is a parameter.
 
 The aggregate has one row per (key, bucket), at most one per input row
-and far fewer for busy keys. It is joined back on (key, bucket) with a plain
-equi-join; adaptive execution turns that into a broadcast at run time when
-the measured aggregate is small.
+and far fewer for busy keys. It is joined back on (key, bucket) with a merge
+join, for which the rows already lie in order. It is never broadcast: with
+many quiet keys it has nearly as many rows as the input, and Spark's size
+estimate behind a JSON decode is hundreds of times too small.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
 
 
 def _join_buckets(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(per_bucket, [*keys, BUCKET], "left")
+    return rows.join(per_bucket.hint("merge"), [*keys, BUCKET], "left")
 
 
 def sequence_numbers(

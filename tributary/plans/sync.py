@@ -86,7 +86,8 @@ def sync_difference_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["op", "data", "source_ts_ms", "source_db", "_topic", "_partition", "_offset"]
     differing = replica_sync_check(spark, tables_dir)
     trail = key_history(spark, tables_dir).select("table_name", "id", "seq", *columns)
-    return differing.join(trail, ["table_name", "id"], "left").select(
+    # The trail is the whole history, far larger than Spark estimates it, so it must not be broadcast.
+    return differing.join(trail.hint("merge"), ["table_name", "id"], "left").select(
         "table_name", "id", "status", F.coalesce("seq", F.lit(0)).cast("long").alias("seq"), *columns
     )
 
