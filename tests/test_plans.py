@@ -5,8 +5,18 @@ import pytest
 from tributary.plans import replica
 
 
-@pytest.mark.parametrize("job", [replica.key_history])
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        replica.key_history,
+        replica.late_events,
+    ],
+)
 def test_history_is_not_broadcast(spark, small, job):
-    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(job(spark, small))
     assert "SortMergeJoin" in plan
     assert "BroadcastHashJoin" not in plan
