@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.plans import replica
+from tributary.plans import decoding, replica
 
 
 def _plan(df):
@@ -14,6 +14,7 @@ def _plan(df):
     [
         replica.key_history,
         replica.late_events,
+        decoding.lost_changes,
     ],
 )
 def test_history_is_not_broadcast(spark, small, job):
