@@ -15,6 +15,7 @@ def _plan(df):
         replica.key_history,
         replica.late_events,
         decoding.lost_changes,
+        replica.versioned_intervals,
     ],
 )
 def test_history_is_not_broadcast(spark, small, job):
