@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.plans import decoding, replica
+from tributary.plans import decoding, replica, sync
 
 
 def _plan(df):
@@ -16,6 +16,7 @@ def _plan(df):
         replica.late_events,
         decoding.lost_changes,
         replica.versioned_intervals,
+        sync.sync_difference_history,
     ],
 )
 def test_history_is_not_broadcast(spark, small, job):
