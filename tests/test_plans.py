@@ -23,3 +23,16 @@ def test_history_is_not_broadcast(spark, small, job):
     plan = _plan(job(spark, small))
     assert "SortMergeJoin" in plan
     assert "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        replica.point_in_time_state,
+    ],
+)
+def test_whole_records_are_dealt_out_before_they_are_held(spark, small, job):
+    leaves_first = _plan(job(spark, small)).splitlines()[::-1]
+    held = next(i for i, line in enumerate(leaves_first) if "Aggregate" in line or "Sort" in line)
+    dealt = next(i for i, line in enumerate(leaves_first) if "REPARTITION_BY_COL" in line)
+    assert dealt < held
