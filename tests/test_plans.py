@@ -16,6 +16,7 @@ def _plan(df):
         replica.late_events,
         decoding.lost_changes,
         replica.versioned_intervals,
+        replica.reinserted_keys,
         sync.sync_difference_history,
     ],
 )
