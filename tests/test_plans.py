@@ -32,6 +32,7 @@ def test_history_is_not_broadcast(spark, small, job):
         replica.point_in_time_state,
         decoding.audit_columns,
         decoding.envelope_decode,
+        decoding.field_level_changes,
     ],
 )
 def test_whole_records_are_dealt_out_before_they_are_held(spark, small, job):
