@@ -33,6 +33,7 @@ def test_history_is_not_broadcast(spark, small, job):
         decoding.audit_columns,
         decoding.envelope_decode,
         decoding.field_level_changes,
+        decoding.row_image,
     ],
 )
 def test_whole_records_are_dealt_out_before_they_are_held(spark, small, job):
