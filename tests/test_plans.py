@@ -36,6 +36,7 @@ def test_history_is_not_broadcast(spark, small, job):
         decoding.row_image,
         decoding.row_json,
         decoding.malformed_reject,
+        decoding.normalize_changes,
     ],
 )
 def test_whole_records_are_dealt_out_before_they_are_held(spark, small, job):
