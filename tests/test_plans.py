@@ -2,7 +2,8 @@
 
 import pytest
 
-from tributary.plans import decoding, replica, sync
+from tributary.plans import decoding, replica, sink, sync
+from tributary.plans.inputs import records
 
 
 def _plan(df):
@@ -44,3 +45,11 @@ def test_whole_records_are_dealt_out_before_they_are_held(spark, small, job):
     held = next(i for i, line in enumerate(leaves_first) if "Aggregate" in line or "Sort" in line)
     dealt = next(i for i, line in enumerate(leaves_first) if "REPARTITION_BY_COL" in line)
     assert dealt < held
+
+
+def test_batch_sink_keeps_no_decoded_records_in_memory(spark, small, monkeypatch):
+    kept = []
+    frame = type(records(spark, small))
+    monkeypatch.setattr(frame, "persist", lambda df, *args: kept.append(df) or df)
+    sink.sink_changes_batch(spark, small)
+    assert kept == []

@@ -22,9 +22,9 @@ from tributary.operators.decode import (
     assign_tables,
     decode_envelopes,
     keyless_reason,
+    normalize_changes,
     record_time_clock,
     rejected,
-    to_change_rows,
 )
 from tributary.operators.versioning import apply_changes as upsert, latest_version, live_rows
 from tributary.plans.inputs import history, records, tasks
@@ -82,29 +82,42 @@ def run_batch_sink(
 
     Undecodable records go to the quarantine table. With ``keyless="reject"`` records
     without a numeric key go to a table of their own, where they don't overwrite key 0.
-    The decode is cached for the duration of the run so that the quarantine and each
-    table's append share one parse.
+    The few records set aside are found in a pass of their own. Decoded records are many times
+    the size of their files, so they are never kept in memory between the passes.
     """
     mapping = topic_tables(task_list)
     names = table_names(task_list)
     for t in names:
         store.ensure(t)
     quarantine = H.ensure_quarantine(spark, store.database, store.location)
-    decoded = decode_envelopes(raw.filter(F.col("topic").isin(sorted(mapping)))).persist()
-    try:
-        bad = rejected(decoded).select("topic", "partition", "offset", "timestamp", "value", "reject_reason")
-        H.append_batch(spark, bad, store.database, quarantine, batch_id, position=RAW_POSITION)
-        good = assign_tables(add_change_fields(accepted(decoded)), mapping)
-        if keyless == "reject":
-            H.ensure_table(spark, store.database, KEYLESS_TABLE, store.location, KEYLESS_SCHEMA)
-            judged = good.withColumn("reason", keyless_reason())
-            unkeyed = judged.filter("reason is not null").select(*KEYLESS_SCHEMA.names)
-            H.append_batch(spark, unkeyed, store.database, KEYLESS_TABLE, batch_id, position=["table_name", *RAW_POSITION])
-            good = judged.filter("reason is null")
-        changes = to_change_rows(good, clock if clock is not None else record_time_clock())
-        H.append_changes(spark, changes, store.database, names, batch_id)
-    finally:
-        decoded.unpersist()
+    decoded = decode_envelopes(raw.filter(F.col("topic").isin(sorted(mapping))))
+    bad = rejected(decoded).select("topic", "partition", "offset", "timestamp", "value", "reject_reason")
+    H.append_batch(spark, bad, store.database, quarantine, batch_id, position=RAW_POSITION)
+    if keyless == "reject":
+        H.ensure_table(spark, store.database, KEYLESS_TABLE, store.location, KEYLESS_SCHEMA)
+        judged = assign_tables(add_change_fields(accepted(decoded)), mapping).withColumn("reason", keyless_reason())
+        unkeyed = judged.filter("reason is not null").select(*KEYLESS_SCHEMA.names)
+        H.append_batch(spark, unkeyed, store.database, KEYLESS_TABLE, batch_id, position=["table_name", *RAW_POSITION])
+    append_records(spark, raw, mapping, store, batch_id, clock, keyless)
+
+
+def append_records(
+    spark: SparkSession,
+    raw: DataFrame,
+    mapping: dict[str, list[str]],
+    store: Store,
+    batch_id: str,
+    clock: Column | None = None,
+    keyless: str = "keep",
+) -> None:
+    """Decode the records of each table's own topics and append them to it.
+
+    Copies are removed from the short raw records, not from the change rows, which hold their text twice.
+    """
+    for table in sorted({t for tables in mapping.values() for t in tables}):
+        feeds = {topic: [table] for topic, tables in mapping.items() if table in tables}
+        changes = normalize_changes(raw, feeds, clock if clock is not None else record_time_clock(), keyless=keyless)
+        H.append_batch(spark, changes, store.database, table, batch_id, copies=False)
 
 
 def sink_changes_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +186,7 @@ def compact_history(history_rows: DataFrame, base: str, version: int) -> DataFra
 def compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the change history into a new stored table, one row per key."""
     base = new_run_dir(spark, "compacted")
-    return compact_history(history(spark, tables_dir, dedupe=False), base, 1)
+    return compact_history(history(spark, tables_dir, dedupe=False, spread=True), base, 1)
 
 
 def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +231,7 @@ def fold_batches(changes: DataFrame, batch_of: Column, base: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the changes recorded from 2026-03-05 into the state before it."""
-    changes = history(spark, tables_dir, dedupe=False)
+    changes = history(spark, tables_dir, dedupe=False, spread=True)
     split = F.timestamp_millis(F.lit(SPLIT_TIME_MS))
     base = new_run_dir(spark, "upsert")
     # The upsert reads both sides several times; stored, each message is decoded once.
