@@ -143,7 +143,7 @@ def append_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = table_names(task_list)
     for t in names:
         store.ensure(t)
-    H.append_changes(spark, history(spark, tables_dir), store.database, names, batch_id="all")
+    append_records(spark, records(spark, tables_dir), topic_tables(task_list), store, batch_id="all")
     return store.read_all(names).select(*CHANGE_COLUMNS)
 
 
