@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.operators.decode import decode_changes, assign_tables, to_change_rows
 from tributary.operators.versioning import latest_version
 from tributary.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA
+from tributary.sinks import folders
 from tributary.sinks import versions as V
 
 
@@ -62,13 +63,23 @@ def _state_writer(state_base: str, compact_every: int):
         # The batch's own latest row per key; a retried epoch rewrites the
         # same delta unless it is already complete.
         V.publish(latest_version(batch.select(*CHANGE_COLUMNS)), deltas, epoch_id)
-        if (epoch_id + 1) % compact_every == 0:
+        if (epoch_id + 1) % compact_every == 0 and _outgrown(spark, state_base):
             compact_state(spark, state_base, upto_epoch=epoch_id)
 
     return write
 
 
-def _state_parts(spark: SparkSession, state_base: str, upto_epoch: int | None = None) -> tuple[int, list[DataFrame]]:
+def _outgrown(spark: SparkSession, state_base: str) -> bool:
+    """Whether the deltas since the newest base take at least half its size.
+
+    Compaction rewrites the whole state, so with this the bytes written stay in proportion to the changes.
+    """
+    base, deltas = V.latest_complete(spark, state_base) or 0, _delta_base(state_base)
+    later = sum(folders.size(spark, V.version_path(deltas, e)) for e in V.complete_versions(spark, deltas) if e >= base)
+    return 2 * later >= (folders.size(spark, V.version_path(state_base, base)) if base else 0)
+
+
+def _state_parts(spark: SparkSession, state_base: str, upto_epoch: int | None = None) -> tuple[int, DataFrame | None]:
     """The newest base version (covering epochs below its number) and the
     deltas of later epochs up to ``upto_epoch``."""
     base_version = V.latest_complete(spark, state_base) or 0
@@ -76,11 +87,11 @@ def _state_parts(spark: SparkSession, state_base: str, upto_epoch: int | None =
         base_version = max([v for v in V.complete_versions(spark, state_base) if v <= upto_epoch + 1] or [0])
     parts = []
     if base_version:
-        parts.append(spark.read.schema(CHANGE_SCHEMA).parquet(V.version_path(state_base, base_version)))
+        parts.append(V.version_path(state_base, base_version))
     for epoch in V.complete_versions(spark, _delta_base(state_base)):
         if epoch >= base_version and (upto_epoch is None or epoch <= upto_epoch):
-            parts.append(spark.read.schema(CHANGE_SCHEMA).parquet(V.version_path(_delta_base(state_base), epoch)))
-    return base_version, parts
+            parts.append(V.version_path(_delta_base(state_base), epoch))
+    return base_version, spark.read.schema(CHANGE_SCHEMA).parquet(*parts) if parts else None
 
 
 def compact_state(spark: SparkSession, state_base: str, upto_epoch: int) -> None:
@@ -89,10 +100,10 @@ def compact_state(spark: SparkSession, state_base: str, upto_epoch: int) -> None
     once it is complete; a retried compaction finds it complete and stops. What only the
     versions before the previous base need is removed."""
     base, parts = _state_parts(spark, state_base, upto_epoch)
-    if not parts:
+    if parts is None:
         return
     V.publish(
-        latest_version(_union(parts)),
+        latest_version(parts),
         state_base,
         upto_epoch + 1,
         sort_by=["table_name", "id"],
@@ -103,13 +114,6 @@ def compact_state(spark: SparkSession, state_base: str, upto_epoch: int) -> None
     V.remove_before(spark, _delta_base(state_base), base)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def start_state_stream(
     changes: DataFrame,
     state_base: str,
@@ -122,7 +126,7 @@ def start_state_stream(
 
     Each micro-batch writes only its own changed keys, so its cost grows
     with the batch, not with the state; every ``compact_every`` epochs the
-    deltas are folded into a new base version.
+    deltas are folded into a new base version, if they have grown to half its size.
     """
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _state_writer(state_base, compact_every)
@@ -135,6 +139,6 @@ def read_state(spark: SparkSession, state_base: str) -> DataFrame:
     """Current state: the latest version per key over the newest base and
     the deltas written since."""
     _, parts = _state_parts(spark, state_base)
-    if not parts:
+    if parts is None:
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    return latest_version(_union(parts))
+    return latest_version(parts)
