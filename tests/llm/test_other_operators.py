@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import brute_force
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.llm import exact_topk, merkle_audit, pseudo_likelihood, pu_quality, source_mixing, style_tree
@@ -74,6 +75,22 @@ def test_page_text(spark):
     assert [got[i] for i in (50, 51, 52, 53)] == ["", "", "In", "plain < text"]
 
 
+@pytest.mark.parametrize("element", ["div class=post", "article"])
+def test_layouts_tell_a_template_from_articles(spark, element):
+    """A line whose wording changes on every page is the template's if its layout never does."""
+    page = "<html><body><div class=k>Offer %d of the day</div><%s><h1>Title %d</h1>%s</%s></body>"
+
+    def parts(i):
+        return [f"<{tag}>Part {k} of {i}</{tag}>" for k in range(5) for tag in ["pre" if i & 1 << k else "p"]]
+
+    rows = [(i, "http://c.example", page % (i, element, i, "".join(parts(i)), element.split()[0])) for i in range(32)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    places = style_tree.template_places(style_tree.style_tree(pages)).collect()
+    assert [tuple(r) for r in places] == [("c.example", "/html/body/div.k")]
+    got = {r.page_id: r.text for r in style_tree.main_text(pages).collect()}
+    assert got == {i: " ".join([f"Title {i}", *(f"Part {k} of {i}" for k in range(5))]) for i in range(32)}
+
+
 def _sentence(rng):
     """Made-up prose in which every word tells the next one."""
     at, words = rng.randrange(30), []

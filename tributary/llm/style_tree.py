@@ -1,15 +1,17 @@
-"""Main text of web pages by their markup and, where that says nothing, a site style tree.
+"""Main text of web pages by a site style tree.
 
-A page that marks its article (``article``, ``main``, ...) is decided by its markup alone. The
-tree decides for pages without such a mark; a site that marks every article has an empty tree.
+The pages of a host are built from the same template. Merging their element trees, articles
+included, gives for each place in the template how its pages lay out what stands below it and
+what text they hold there. Articles differ in layout: their headings, paragraphs and pictures
+follow each other differently from page to page. Menus, adverts and footers keep one layout,
+however varied their wording. A place's importance is the entropy of its layouts, and to a
+small part that of its texts. Places that are much less important than the host's text on the
+whole are the template's and are removed, with everything below them.
 
-The pages of a host are built from the same template. Merging their element trees gives,
-for each place in the template, how many pages have it and how varied its content is. A
-place that many pages share with the same content carries no information and is removed,
-with everything below it. What a template says about a place outright (``nav``, ``footer``,
-an advert or comment class, ...) counts as well: such branches have no importance, however
-varied their content. Text that a page marks as its article is only removed on such grounds,
-since copies of an article on one host are still articles.
+What is left is checked against what the page says outright: branches such as ``nav``,
+``footer`` or an advert or comment class go, and so does text outside a marked article
+(``article``, ``main``, ...). Where few pages share a place the tree can't judge it, and this
+check alone decides. A page keeps its marked text if the tree would leave it none.
 
 The merged tree is a table with one row for each host, place and content, counted by Spark;
 no host's pages are gathered anywhere.
@@ -19,10 +21,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.storage import stored
@@ -30,8 +33,10 @@ from tributary.llm.words import text_blocks
 
 #: Pages that must share a place before its content can be called a template's.
 LEAST_PAGES = 10
-#: Entropy of a place's contents, from 0 (always the same) to 1 (always different).
-LEAST_IMPORTANCE = 0.3
+#: Share of the text's entropy in a place's importance; the rest is that of its layouts.
+TEXT_WEIGHT = 0.05
+#: Importance that a place needs, as a share of the average over the host's varied text.
+LEAST_IMPORTANCE = 0.5
 #: Template places that are sent to every task; with more, pages are joined by host.
 SENT_PLACES = 100_000
 
@@ -51,8 +56,6 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.S,
 )
-#: What an article's own elements hold; greedy, so that nested ones go too.
-_ARTICLE = re.compile(r"<(article|main)\b.*</\1\s*>", re.S | re.I)
 _TELLING = re.compile(r"class|id|role|style|hidden|itemprop", re.I)
 _ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _CLOSES_PARAGRAPH = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -70,26 +73,28 @@ def _place(tag: str, attributes: str) -> tuple[str, bool, bool]:
     article = tag in ("article", "main") or known.get("role") in ("main", "article") or known.get("itemprop") == "articleBody" or bool(_ARTICLE_NAMES.search(spaced))
     hidden = "hidden" in known or known.get("aria-hidden") == "true" or "display:none" in known.get("style", "").replace(" ", "")
     noise = tag in _NOISE_TAGS or known.get("role") in _NOISE_ROLES or hidden or (bool(_NOISE_NAMES.search(spaced)) and tag not in ("html", "body", "main"))
-    return f"{tag}.{re.sub(r'[0-9]+', '0', spaced)}" if names else tag, noise, article
+    return f"{tag}.{re.sub(r'[0-9]+', '0', spaced).replace('/', '-')}" if names else tag, noise, article
 
 
-def blocks(html: str) -> list[tuple[str, str, bool]]:
-    """The page's text blocks outside noise branches: ``(place, text, in an article)``.
+def blocks(html: str, layouts: dict[str, list[str]] | None = None) -> list[tuple[str, str, bool, bool]]:
+    """The page's text blocks: ``(place, text, in an article, in a noise branch)``.
+
+    ``layouts`` collects the elements that stand at each place, in page order.
 
     Tags may be unclosed or misplaced: a new block closes an open paragraph, an end tag
     closes what stands open inside its element, and one without a start is passed over.
     """
-    out: list[tuple[str, str, bool]] = []
+    out: list[tuple[str, str, bool, bool]] = []
     #: (tag, place, noise, article) of the open block elements
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     text: list[str] = []
 
     def flush() -> None:
         _, place, noise, article = stack[-1]
-        if text and not noise:
+        if text:
             block = _SPACE.sub(" ", unescape("".join(text))).strip(" ")
             if block:
-                out.append((place, block, article))
+                out.append((place, block, article, noise))
         text.clear()
 
     at = 0
@@ -123,6 +128,9 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
             stack.pop()
         if tag not in _VOID:
             _, above, noisy, inside = stack[-1]
+            if layouts is not None:
+                layouts.setdefault(above, []).append(name)
+                layouts.setdefault(f"{above}/{name}", [])
             stack.append((tag, f"{above}/{name}", noisy or noise, inside or article))
     flush()
     return out
@@ -132,28 +140,81 @@ def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit("")))
 
 
+def _by_markup(found: list[tuple[str, str, bool, bool]]) -> list[tuple[str, str]]:
+    """``(place, text)`` of the blocks that the page's own marks leave: no noise, and only articles if it has any."""
+    plain = [(place, text, article) for place, text, article, noise in found if not noise]
+    marked = any(article for *_, article in plain)
+    return [(place, text) for place, text, article in plain if article or not marked]
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host, place, pages, importance`` of the places outside articles that pages share.
+    """``host, place, pages, layout, content, chars`` of all places that pages of a host share.
 
-    ``importance`` is the entropy of a place's contents over the host's pages, as a share
-    of the highest possible.
+    ``layout`` and ``content`` are the entropies of the elements below a place and of its own
+    text over the host's pages, as shares of the highest possible; ``content`` is null where no
+    text stands. ``chars`` counts the text there that the pages don't mark as noise.
     """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found, contents = [], [], []
+            hosts, found, kinds, values, chars = [], [], [], [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                for place, text in sorted({(place, text) for place, text, article in blocks(_ARTICLE.sub(" ", page)) if not article}):
-                    hosts.append(host)
-                    found.append(place)
-                    contents.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (hosts, found, contents)], ["host", "place", "content"])
-
-    nodes = pages.select(_host(url).alias("host"), F.col(html).alias("html")).where("html is not null").mapInArrow(places, "host string, place string, content string")
-    contents = nodes.groupBy("host", "place", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n"))
-    total = contents.groupBy("host", "place").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spread"))
+                layouts: dict[str, list[str]] = {"": []}
+                texts: dict[str, list[str]] = {}
+                here = blocks(page, layouts)
+                for place, text, *_ in here:
+                    texts.setdefault(place, []).append(text)
+                counted: dict[str, int] = {}
+                for place, text in _by_markup(here):
+                    counted[place] = counted.get(place, 0) + len(text)
+                for kind, parts in (("layout", layouts), ("content", texts)):
+                    for place, part in parts.items():
+                        hosts.append(host)
+                        found.append(place)
+                        kinds.append(kind)
+                        values.append(_digest("\n".join(part)))
+                        chars.append(counted.get(place, 0) if kind == "content" else 0)
+            columns = [*(pa.array(c, pa.string()) for c in (hosts, found, kinds)), *(pa.array(c, pa.int64()) for c in (values, chars))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "place", "kind", "value", "chars"])
+
+    nodes = pages.select(_host(url).alias("host"), F.col(html).alias("html")).where("html is not null").mapInArrow(
+        places, "host string, place string, kind string, value long, chars long"
+    )
+    values = nodes.groupBy("host", "place", "kind", "value").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    total = values.groupBy("host", "place", "kind").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spread"), F.sum("chars").alias("chars")
+    )
     entropy = (F.log("pages") - F.col("spread") / F.col("pages")) / F.log("pages")
-    return total.where(F.col("pages") >= LEAST_PAGES).select("host", "place", "pages", entropy.alias("importance"))
+    judged = total.where(F.col("pages") >= LEAST_PAGES).withColumn("entropy", entropy)
+    return judged.groupBy("host", "place").agg(
+        F.max("pages").alias("pages"),
+        *[F.max(F.when(F.col("kind") == kind, F.col("entropy"))).alias(kind) for kind in ("layout", "content")],
+        F.sum("chars").alias("chars"),
+    )
+
+
+def template_places(tree: DataFrame) -> DataFrame:
+    """``host, place`` of the places with text that belong to the template, not to articles.
+
+    A place is as varied in layout as the most varied element around it, up to the page's body.
+    """
+    parts = F.split("place", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    inner = F.filter(around, lambda p: (p == F.col("place")) | ~p.rlike(r"^$|/(html|body)(\.[^/]*)?$"))
+    texts = tree.where("content is not null").select("host", "place", "content", "chars", F.explode(inner).alias("_around"))
+    layouts = tree.select("host", F.col("place").alias("_around"), F.col("layout").alias("_layout"))
+    varied = texts.join(layouts, ["host", "_around"], "left").groupBy("host", "place").agg(
+        (F.coalesce(F.max("_layout"), F.lit(0.0)) + TEXT_WEIGHT * F.first("content")).alias("importance"),
+        F.first(F.col("chars") * F.col("content")).alias("_weight"),
+    )
+    # A host has few places, since each is shared by many of its pages.
+    host = Window.partitionBy("host")
+    average = F.try_divide(F.sum(F.col("importance") * F.col("_weight")).over(host), F.sum("_weight").over(host))
+    return varied.withColumn("_average", average).where(F.col("importance") < LEAST_IMPORTANCE * F.col("_average")).select("host", "place")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -163,7 +224,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     blocks are joined by one blank in page order. If a page marks an article, only text
     inside it counts. Null and empty pages give an empty text.
     """
-    dull = stored(style_tree(pages, url, html).where(F.col("importance") < LEAST_IMPORTANCE).select("host", "place"), "template-places")
+    dull = stored(template_places(stored(style_tree(pages, url, html), "style-tree")), "template-places")
     by_host = dull.groupBy("host").agg(F.collect_list("place").alias("_dull"))
     # Pages stay where they are unless the templates of all hosts are too many to send around.
     if dull.limit(SENT_PLACES + 1).count() <= SENT_PLACES:
@@ -176,9 +237,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
                 texts = []
                 for page, places in zip(documents, part.column("_dull").to_pylist(), strict=True):
                     found = blocks(page.decode()) if page else []
-                    marked = any(article for *_, article in found)
-                    kept = [text for place, text, article in found if article or not (marked or _under(place, places or ()))]
-                    texts.append(" ".join(kept))
+                    informative = [block for block in found if not _under(block[0], places or ())]
+                    kept = _by_markup(informative) or _by_markup(found)
+                    texts.append(" ".join(text for _, text in kept))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key), part.column(url), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], [key, url, "text", "n_chars"]
                 )
