@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tributary.plans import replica, streams
 from tributary.plans.inputs import history
 from tributary.schemas import CHANGE_COLUMNS
+from tributary.sources import topics as T
 
 
 def _rows(df):
@@ -24,3 +25,12 @@ def test_change_rates_count_each_streamed_record_once(spark, small):
         "table_name", "op", F.window(F.timestamp_millis("source_ts_ms"), "1 minute").start.alias("window_start")
     ).agg(F.count(F.lit(1)).alias("changes"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_larger_logs_have_larger_files_and_triggers_of_the_same_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    enough = T.FILES_PER_CORE * cores
+    assert T.records_per_log_file(spark.range(enough), least=10) == 10
+    assert T.records_per_log_file(spark.range(50 * enough), least=10) == 50
+    assert T.records_per_log_file(spark.range(1_000_000 * enough), least=10) == T.RECORDS_PER_CORE // 2
+    assert [T.files_for_cores(spark, n) for n in (1000, 16_000, 100_000)] == [32 * cores, 2 * cores, cores]
